@@ -1,0 +1,25 @@
+"""Join helpers.
+
+A broadcast hint skips Spark's own size check, so the hint is given only
+after a bounded count proves the side small; beyond the bound the join is
+left to the planner (sort-merge with adaptive skew splitting).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is hinted for broadcast.  Dimension rows are
+# narrow (< 200 bytes), so this stays well under executor memory.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    The count reads at most ``max_rows + 1`` rows, so the check itself is
+    bounded whatever the table's size.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
