@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import checks
-from contrail.specs import SOURCE_TABLES, SPECS, TableSpec
+from contrail.specs import SOURCE_TABLES, SPECS, TableSpec, spark_type
 from contrail.sources.extracts import BATCH
 
 LOADED_AT = "loaded_at"  # batch that last wrote a stored row (kept for bookkeeping)
@@ -203,9 +203,9 @@ def decide_batches(
 
 
 def stored_schema(spec: TableSpec) -> T.StructType:
-    fields = [T.StructField(c.name, T._parse_datatype_string(c.dtype), c.nullable) for c in spec.columns]
+    fields = [T.StructField(c.name, spark_type(c.dtype), c.nullable) for c in spec.columns]
     for name, (dtype, _) in spec.filled_on_insert.items():
-        fields.append(T.StructField(name, T._parse_datatype_string(dtype), False))
+        fields.append(T.StructField(name, spark_type(dtype), False))
     fields.append(T.StructField(LOADED_AT, T.TimestampType(), False))
     return T.StructType(fields)
 

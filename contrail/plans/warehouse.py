@@ -36,6 +36,7 @@ from contrail.specs import (
     PAYMENT_STATUS,
     SMALLINT_MAX,
     TICKET_STATUS,
+    struct,
 )
 
 
@@ -43,8 +44,8 @@ class LoadRejected(RuntimeError):
     """A warehouse load broke a key, reference or rule; nothing was written."""
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T._parse_datatype_string(ddl)
+def _schema(columns: str) -> T.StructType:
+    return struct(columns)
 
 
 # Stored columns of each warehouse table, parents before children.

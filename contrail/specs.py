@@ -6,8 +6,39 @@ stored schema.  Nothing here touches Spark state; the specs are plain data.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
+from pyspark.sql import types as T
+
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "smallint": T.ShortType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+}
+
+
+def spark_type(name: str) -> T.DataType:
+    """The Spark type of a simple type name such as ``smallint`` or ``decimal(10,2)``."""
+    m = re.fullmatch(r"decimal\((\d+),(\d+)\)", name)
+    if m:
+        return T.DecimalType(int(m.group(1)), int(m.group(2)))
+    return _SIMPLE_TYPES[name]
+
+
+def struct(columns: str) -> T.StructType:
+    """A schema from ``"name type, name type"`` (types as in :func:`spark_type`)."""
+    fields = []
+    for item in columns.split(", "):
+        name, dtype = item.split(" ")
+        fields.append(T.StructField(name, spark_type(dtype), True))
+    return T.StructType(fields)
+
 
 @dataclass(frozen=True)
 class Column:
