@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import checks
+from contrail.plans import history
 from contrail.plans import source_reports as sr
 from contrail.plans import warehouse_reports as wr
 from contrail.plans.pipeline import pipeline
@@ -299,3 +300,36 @@ def check_unique(spark, extracts):
 def check_foreign_key(spark, extracts):
     s = _stored(spark, extracts)
     return checks.orphans(s, SPECS)
+
+
+# -- batch history -------------------------------------------------------------------
+
+def _history_inputs(spark, extracts):
+    p = pipeline(spark, extracts)
+    return p.raw, p.verdicts()
+
+
+def source_load_audit(spark, extracts):
+    """Per accepted batch and table: rows that inserted, changed or repeated a key."""
+    return history.load_audit(*_history_inputs(spark, extracts))
+
+
+def rejected_batch_rows(spark, extracts):
+    """Quarantine list: the rows that made each rejected batch fail, and their rules."""
+    return history.quarantine(*_history_inputs(spark, extracts))
+
+
+def passenger_versions_daily(spark, extracts):
+    """Passenger dimension versions as a refresh after every accepted batch adds them."""
+    return history.passenger_versions(*_history_inputs(spark, extracts))
+
+
+def incremental_ticket_sales(spark, extracts):
+    """Ticket sales fact as a refresh after every accepted batch appends and freezes it."""
+    return history.frozen_ticket_sales(*_history_inputs(spark, extracts))
+
+
+def frozen_status_drift(spark, extracts):
+    """Tickets whose frozen warehouse status differs from their stored status now."""
+    frozen = incremental_ticket_sales(spark, extracts)
+    return history.status_drift(frozen, pipeline(spark, extracts).stored("ticket"))

@@ -111,18 +111,17 @@ def unique_value_versions(
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def clash_starts(versions: DataFrame) -> DataFrame:
-    """Batches at which, merging in time order, two keys would share one unique value.
-
-    ``versions`` holds the accepted (cid, pk, value, batch) rows.  Per key,
-    consecutive versions with one value form a run ``[start, end)``; runs of
-    one key never overlap.  A run that starts while another run of the same
-    value is still open is a clash at its start.  Windows are partitioned by
-    key and by value; a key has at most one version per batch, so its window
-    is bounded by the number of batches.
+def value_runs(versions: DataFrame) -> DataFrame:
+    """Per key, consecutive versions holding one value, as runs ``[start, end)``.
+
+    ``versions`` holds accepted (cid, pk, value, batch) rows; ``end`` is the
+    next batch in which the key holds another value (far future if none).
+    Runs of one key never overlap.  The window is partitioned by key, and a
+    key has at most one version per accepted batch, so a window holds at most
+    one row per batch however large the data grows.
     """
     by_key = Window.partitionBy("cid", "pk").orderBy(BATCH)
-    runs = (
+    return (
         versions.withColumn("prev", F.lag("value").over(by_key))
         .where(F.col("prev").isNull() | (F.col("prev") != F.col("value")))
         .withColumn("end", F.lead(BATCH).over(by_key))
@@ -134,13 +133,22 @@ def clash_starts(versions: DataFrame) -> DataFrame:
             F.coalesce(F.col("end"), F.to_timestamp(F.lit(FAR_FUTURE))).alias("end"),
         )
     )
+
+
+def clash_starts(versions: DataFrame) -> DataFrame:
+    """Batches at which, merging in time order, two keys would share one unique value.
+
+    A run that starts while a run of another key with the same value is
+    still open is a clash at its start.
+    """
     by_value = (
         Window.partitionBy("cid", "value")
         .orderBy("start", "pk")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        runs.withColumn("open_until", F.max("end").over(by_value))
+        value_runs(versions)
+        .withColumn("open_until", F.max("end").over(by_value))
         .where(F.col("open_until") > F.col("start"))
         .select(F.col("start").alias(BATCH), "cid", "pk", "value")
     )
