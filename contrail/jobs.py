@@ -15,7 +15,8 @@ from contrail.plans import history
 from contrail.plans import source_reports as sr
 from contrail.plans import warehouse_reports as wr
 from contrail.plans.pipeline import pipeline
-from contrail.plans.warehouse import SCHEMAS
+from contrail.plans.warehouse import LOADS, SCHEMAS, WarehouseStore
+from contrail.session import new_work_path
 from contrail.sources.extracts import BATCH
 from contrail.specs import SOURCE_TABLES, SPECS
 
@@ -333,3 +334,21 @@ def frozen_status_drift(spark, extracts):
     """Tickets whose frozen warehouse status differs from their stored status now."""
     frozen = incremental_ticket_sales(spark, extracts)
     return history.status_drift(frozen, pipeline(spark, extracts).stored("ticket"))
+
+
+def resume_warehouse_refresh(spark, extracts, stop_after: int = 7):
+    """A refresh stopped part-way, then run again, equals an uninterrupted one.
+
+    The refresh stops after ``stop_after`` table loads, the next load writes
+    its part but dies before committing it, and a second refresh resumes.
+    Returns rows per warehouse table; keys written before the stop keep
+    their values because loads only append keys not yet present.
+    """
+    p = pipeline(spark, extracts)
+    source, date = p.source.tables(), p.source.refresh_date()
+    wh = WarehouseStore(spark, new_work_path(spark, "contrail-resume"))
+    wh.refresh(source, date, stop_after=stop_after)
+    if stop_after < len(LOADS):
+        wh.load_table(LOADS[stop_after], source, date, commit=False)
+    wh.refresh(source, date)
+    return wh.row_counts()

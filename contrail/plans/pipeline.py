@@ -38,9 +38,9 @@ class SourceStore:
         """Create the twelve empty typed tables (once)."""
         if "create" in self.store.labels():
             return
-        empty = sl.empty_state(self.spark)
-        empty[VERDICTS] = self.spark.createDataFrame([], VERDICT_SCHEMA)
-        self.store.write_tables("create", empty, SNAPSHOT)
+        schemas = {s.name: sl.stored_schema(s) for s in SOURCE_TABLES}
+        schemas[VERDICTS] = VERDICT_SCHEMA
+        self.store.create_empty("create", schemas)
 
     def table(self, name: str) -> DataFrame:
         if name == VERDICTS:
@@ -71,12 +71,12 @@ class SourceStore:
         prior = self.tables() if after is not None else None
         fresh = raw if after is None else {t: d.where(F.col(BATCH) > sl.ts_lit(after)) for t, d in raw.items()}
         verdicts = sl.decide_batches(self.spark, raw, prior, after)
-        if verdicts.batches.isEmpty():
+        if verdicts.count == 0:
             return verdicts
         accepted = verdicts.batches.where("accepted").select(BATCH)
         tables = sl.merge_state(fresh, accepted, prior)
         parts = {t: (SNAPSHOT, self.store.write_part(t, df)) for t, df in tables.items()}
-        parts[VERDICTS] = (APPEND, self.store.write_part(VERDICTS, verdicts.batches))
+        parts[VERDICTS] = (APPEND, self.store.write_part(VERDICTS, verdicts.batches), verdicts.count)
         self.store.commit("load", parts)
         return verdicts
 

@@ -53,27 +53,25 @@ def batch_in(texts: list[str]):
     return ts_text(F.col(BATCH)).isin(texts)
 
 
-def all_batches(raw: dict[str, DataFrame]) -> DataFrame:
-    """Every extract batch seen in any table, one row each."""
-    return reduce(
-        lambda a, b: a.unionByName(b), [df.select(BATCH).distinct() for df in raw.values()]
-    ).distinct()
+def batch_flags(raw: dict[str, DataFrame]) -> DataFrame:
+    """Every extract batch, flagged ``broken`` if a row of it breaks a row rule
+    or repeats a key of its table.
 
-
-def broken_row_batches(raw: dict[str, DataFrame]) -> DataFrame:
-    """Batches holding a row that breaks a row rule or repeats a key of its table."""
+    One aggregate per table on (batch, key), partially combined before the
+    shuffle, then one row per batch; the union has one row per table and batch.
+    """
     parts = []
     for spec in SOURCE_TABLES:
-        df = raw[spec.name]
-        parts.append(df.where(checks.row_is_broken(spec)).select(BATCH).distinct())
+        per_key = raw[spec.name].groupBy(BATCH, *spec.key).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(checks.row_is_broken(spec)).alias("bad"),
+        )
         parts.append(
-            df.groupBy(BATCH, *spec.key)
-            .agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1)
-            .select(BATCH)
-            .distinct()
+            per_key.groupBy(BATCH).agg(F.max((F.col("n") > 1) | F.col("bad")).alias("broken"))
         )
-    return reduce(lambda a, b: a.unionByName(b), parts).distinct()
+    return reduce(lambda a, b: a.unionByName(b), parts).groupBy(BATCH).agg(
+        F.max("broken").alias("broken")
+    )
 
 
 def unique_constraints() -> list[tuple[TableSpec, list[str]]]:
@@ -160,6 +158,7 @@ class Verdicts:
 
     batches: DataFrame  # extracted_at, accepted
     clash_rejected: list[str]  # batches rejected only for a clash, as UTC text, in order
+    count: int  # number of batches decided
 
 
 def decide_batches(
@@ -175,13 +174,7 @@ def decide_batches(
     """
     if after is not None:
         raw = {t: df.where(F.col(BATCH) > ts_lit(after)) for t, df in raw.items()}
-    batches = all_batches(raw)
-    broken = broken_row_batches(raw).withColumn("broken", F.lit(True))
-    candidates = (
-        batches.join(broken, BATCH, "left")
-        .select(BATCH, F.coalesce("broken", F.lit(False)).alias("broken"))
-        .checkpoint(eager=True)
-    )
+    candidates = batch_flags(raw).checkpoint(eager=True)
 
     ok = candidates.where(~F.col("broken")).select(BATCH)
     versions = unique_value_versions(raw, prior)
@@ -207,7 +200,7 @@ def decide_batches(
     verdicts = candidates.select(
         BATCH, (~F.col("broken") & ~clash).alias("accepted")
     ).checkpoint(eager=True)
-    return Verdicts(verdicts, rejected)
+    return Verdicts(verdicts, rejected, verdicts.count())
 
 
 def stored_schema(spec: TableSpec) -> T.StructType:

@@ -415,33 +415,50 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def violations(
+def structural_problems(
     name: str, part: DataFrame, load: TableLoad, wh: dict[str, DataFrame], existing: DataFrame
-) -> list[str]:
-    """Broken keys, references and rules of a written, uncommitted part."""
-    problems = []
+) -> DataFrame:
+    """One row per kind of broken key or reference found in a written part.
+
+    Every check is limited to its first offending row and the checks are
+    unioned, so they run as one job however many there are.
+    """
     nk = list(load.natural_key)
-    dup = part.groupBy(*nk).count().where("count > 1")
-    clash = part.select(*nk).join(existing.select(*nk), nk, "left_semi")
-    if not dup.isEmpty() or not clash.isEmpty():
-        problems.append(f"{name}: natural key {nk} not unique")
+    checks = [
+        part.groupBy(*nk).count().where("count > 1").select(F.lit(f"natural key {nk} repeated").alias("p")),
+        part.select(*nk).join(existing.select(*nk), nk, "left_semi").select(
+            F.lit(f"natural key {nk} already present").alias("p")
+        ),
+    ]
     if load.surrogate:
-        taken = part.select(load.surrogate).join(existing.select(load.surrogate), load.surrogate, "left_semi")
-        if not part.groupBy(load.surrogate).count().where("count > 1").isEmpty() or not taken.isEmpty():
-            problems.append(f"{name}: surrogate key {load.surrogate} not unique")
+        sk = load.surrogate
+        checks.append(part.groupBy(sk).count().where("count > 1").select(F.lit(f"{sk} repeated").alias("p")))
+        checks.append(
+            part.select(sk).join(existing.select(sk), sk, "left_semi").select(F.lit(f"{sk} already used").alias("p"))
+        )
     for col, (parent, pcol) in load.references.items():
         parent_df = wh[parent] if parent != name else part
-        orphans = part.where(F.col(col).isNotNull()).join(
-            parent_df.select(F.col(pcol).alias(col)).distinct(), col, "left_anti"
+        checks.append(
+            part.where(F.col(col).isNotNull())
+            .select(col)
+            .join(parent_df.select(F.col(pcol).alias(col)), col, "left_anti")
+            .select(F.lit(f"{col} without a {parent} row").alias("p"))
         )
-        if not orphans.isEmpty():
-            problems.append(f"{name}: {col} without a {parent} row")
-    if load.rules:
-        sums = part.agg(
-            *[F.sum(F.when(F.expr(p), 1).otherwise(0)).alias(r) for r, p in load.rules.items()]
-        ).collect()[0]
-        problems += [f"{name}: rule {r} broken by {sums[r]} rows" for r in load.rules if sums[r]]
-    return problems
+    limited = [c.limit(1) for c in checks]
+    out = limited[0]
+    for c in limited[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def count_and_rules(part: DataFrame, load: TableLoad) -> tuple[int, list[str]]:
+    """Row count and broken rules of a written part, in one aggregate."""
+    aggs = [F.count(F.lit(1)).alias("_n")] + [
+        F.sum(F.when(F.expr(p), 1).otherwise(0)).alias(r) for r, p in load.rules.items()
+    ]
+    row = part.agg(*aggs).collect()[0]
+    broken = [f"rule {r} broken by {row[r]} rows" for r in load.rules if row[r]]
+    return row["_n"], broken
 
 
 class WarehouseStore:
@@ -457,8 +474,14 @@ class WarehouseStore:
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in WAREHOUSE_TABLES}
 
-    def load_table(self, load: TableLoad, source: dict[str, DataFrame], refresh_date) -> int:
-        """Append the new rows of one table, all or nothing; returns rows added."""
+    def load_table(
+        self, load: TableLoad, source: dict[str, DataFrame], refresh_date, commit: bool = True
+    ) -> int:
+        """Append the new rows of one table, all or nothing; returns rows added.
+
+        With ``commit=False`` the part is written and checked but never made
+        visible, as when a job dies between writing and committing.
+        """
         wh = self.tables()
         existing = wh[load.name]
         new = load.build(source, wh, refresh_date)
@@ -468,18 +491,19 @@ class WarehouseStore:
             new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
         else:
             new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
-            base = max_key(existing, load.surrogate)
+            base = 0 if self.store.row_count(load.name) == 0 else max_key(existing, load.surrogate)
             new = assign_surrogate_keys(new, load.surrogate, list(load.natural_key), base)
         new = conform(new, SCHEMAS[load.name])
         path = self.store.write_part(load.name, new)
         part = self.spark.read.schema(SCHEMAS[load.name]).parquet(path)
-        n = part.count()
+        n, problems = count_and_rules(part, load)
         if n == 0:
             return 0
-        problems = violations(load.name, part, load, wh, existing)
+        problems += [r.p for r in structural_problems(load.name, part, load, wh, existing).collect()]
         if problems:
-            raise LoadRejected("; ".join(problems))
-        self.store.commit(f"load:{load.name}", {load.name: (APPEND, path)})
+            raise LoadRejected(f"{load.name}: " + "; ".join(problems))
+        if commit:
+            self.store.commit(f"load:{load.name}", {load.name: (APPEND, path, n)})
         return n
 
     def refresh(

@@ -5,14 +5,17 @@ half-way through a write.  So every write goes to a fresh directory, and a
 small commit record, written afterwards by one task, makes it visible.  A
 commit record either exists whole or not at all; parts that no record names
 are never read.  One commit may cover several tables, so a set of tables
-changes together or not at all.
+changes together or not at all.  A table can also be committed empty with
+its schema alone, without writing a part.
 
-Commit records are few (one per load), so readers list them on the driver.
+Commit records are few (one per load), so the store keeps them on the driver
+and rereads them only after it commits; one writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 
 SNAPSHOT = "snapshot"  # the part replaces everything committed before
 APPEND = "append"  # the part adds rows to what is committed
+EMPTY = "empty"  # the table is (re)set to no rows; ``path`` holds its schema
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -30,6 +34,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType(), False),
         T.StructField("kind", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
+        T.StructField("row_count", T.LongType(), True),
     ]
 )
 
@@ -38,40 +43,54 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: list[dict] | None = None
 
     # -- commit log ---------------------------------------------------------
     def commits(self) -> list[dict]:
-        try:
-            df = (
-                self.spark.read.schema(_COMMIT_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_commits")
-            )
-        except AnalysisException:
-            return []
-        rows = [r.asDict() for r in df.collect()]
-        return sorted(rows, key=lambda r: (r["committed_at"], r["commit_id"]))
+        if self._commits is None:
+            try:
+                df = (
+                    self.spark.read.schema(_COMMIT_SCHEMA)
+                    .option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_commits")
+                )
+                rows = [r.asDict() for r in df.collect()]
+            except AnalysisException:
+                rows = []
+            self._commits = sorted(rows, key=lambda r: (r["committed_at"], r["commit_id"]))
+        return self._commits
 
     def labels(self) -> set[str]:
         return {r["label"] for r in self.commits()}
 
-    def parts(self, table: str) -> list[str]:
-        paths: list[str] = []
+    def _live(self, table: str) -> list[dict]:
+        live: list[dict] = []
         for r in self.commits():
             if r["table_name"] != table:
                 continue
-            if r["kind"] == SNAPSHOT:
-                paths = [r["path"]]
+            if r["kind"] in (SNAPSHOT, EMPTY):
+                live = [r]
             else:
-                paths.append(r["path"])
-        return paths
+                live.append(r)
+        return live
+
+    def parts(self, table: str) -> list[str]:
+        return [r["path"] for r in self._live(table) if r["kind"] != EMPTY]
+
+    def row_count(self, table: str) -> int | None:
+        """Rows committed, from the commit records (None if a count is unknown)."""
+        counts = [0 if r["kind"] == EMPTY else r["row_count"] for r in self._live(table)]
+        return None if any(c is None for c in counts) else sum(counts)
 
     # -- reads and writes ---------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         paths = self.parts(table)
         if not paths:
             if schema is None:
-                raise KeyError(f"table {table} has no committed data")
+                live = self._live(table)
+                if not live:
+                    raise KeyError(f"table {table} has no committed data")
+                schema = T.StructType.fromJson(json.loads(live[-1]["path"]))
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
@@ -83,17 +102,30 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, label: str, parts: dict[str, tuple[str, str]]) -> None:
-        """Make written parts visible: ``parts`` maps table -> (kind, path)."""
+    def commit(self, label: str, parts: dict[str, tuple]) -> None:
+        """Make written parts visible together.
+
+        ``parts`` maps table -> (kind, path[, row_count]); for ``EMPTY`` the
+        path is the table's schema as JSON.
+        """
         cid = uuid.uuid4().hex
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        rows = [(cid, now, label, t, kind, path) for t, (kind, path) in parts.items()]
+        rows = []
+        for t, entry in parts.items():
+            kind, path = entry[0], entry[1]
+            count = entry[2] if len(entry) > 2 else None
+            rows.append((cid, now, label, t, kind, path, count))
         (
             self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("errorifexists")
             .json(f"{self.root}/_commits/{now.replace(':', '')}-{cid}")
         )
+        self._commits = None
+
+    def create_empty(self, label: str, schemas: dict[str, T.StructType]) -> None:
+        """Create (or reset) tables with no rows, recording only their schemas."""
+        self.commit(label, {t: (EMPTY, s.json(), 0) for t, s in schemas.items()})
 
     def write_tables(self, label: str, tables: dict[str, DataFrame], kind: str) -> None:
         """Write several tables, then commit them together."""
