@@ -21,6 +21,7 @@ def spark():
         conf={"spark.ui.showConsoleProgress": "false", "spark.driver.memory": "6g"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-test-ckpt-"))
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-test-ckpt-"))
     yield session
     session.stop()

@@ -34,6 +34,10 @@ PAIRS = {
     "check_enum": R.ENUM_VIOLATIONS,
     "check_unique": R.DUPLICATE_KEYS,
     "check_foreign_key": R.ORPHANS,
+    "revenue_totals_reconciliation": R.REVENUE_TOTALS,
+    "source_load_audit": R.LOAD_AUDIT,
+    "passenger_versions_daily": R.PASSENGER_VERSIONS,
+    "resume_warehouse_refresh": R.WAREHOUSE_ROW_COUNTS,
 }
 PAIRS.update({f"load_{t}": R.STORED_TABLES[t] for t in TABLE_NAMES})
 PAIRS.update(R.WAREHOUSE_TABLES)
