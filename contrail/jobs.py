@@ -352,3 +352,8 @@ def resume_warehouse_refresh(spark, extracts, stop_after: int = 7):
         wh.load_table(LOADS[stop_after], source, date, commit=False)
     wh.refresh(source, date)
     return wh.row_counts()
+
+
+def daily_warehouse_refresh(spark, extracts):
+    """Rows each warehouse table gains per accepted batch when refreshed after every batch."""
+    return history.daily_growth(*_history_inputs(spark, extracts))

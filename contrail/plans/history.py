@@ -237,7 +237,14 @@ def dimension_availability(acc: dict[str, DataFrame]) -> dict[str, DataFrame]:
     )
     airline = resolve("airline", "iata_code", [("country_code", country, "country_first")], "airline_first")
     aircraft = first_seen(acc["aircraft"], "tail_number", "aircraft_first")
-    return {"route": route, "airline": airline, "aircraft": aircraft}
+    return {
+        "country": country,
+        "city": city,
+        "airport": airport,
+        "route": route,
+        "airline": airline,
+        "aircraft": aircraft,
+    }
 
 
 def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
@@ -291,6 +298,51 @@ def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataF
     )
 
 
+def flight_entry(acc: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """(flight key, first batch after which the flight and its dimension rows exist)."""
+    f = versions(acc["flight"], FLIGHT_KEY).select(
+        *FLIGHT_KEY, "route_code", "airline_code", "tail_number", F.col(FROM).alias("lo"), F.col(TO).alias("hi")
+    )
+    f = _available_from(f, "lo", "hi", dims["route"], "route_code", "route_first")
+    f = _available_from(
+        f, "lo", "hi", dims["airline"].withColumnRenamed("iata_code", "airline_code"),
+        "airline_code", "airline_first",
+    )
+    f = _available_from(f, "lo", "hi", dims["aircraft"], "tail_number", "aircraft_first")
+    return f.groupBy(*FLIGHT_KEY).agg(F.min("lo").alias("entered"))
+
+
+def daily_growth(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
+    """Rows each warehouse table gains per accepted batch, refreshing after every batch.
+
+    (extracted_at, table_name, rows_added) for the nine dimensions and the
+    ticket-sales and flight-performance facts; a row is added at the first
+    refresh where it and the rows it references exist, and never changes.
+    """
+    acc = accepted_rows(raw, verdicts)
+    dims = dimension_availability(acc)
+    entries = {
+        "dim_country": dims["country"].select(F.col("country_first").alias("at")),
+        "dim_city": dims["city"].select(F.col("city_first").alias("at")),
+        "dim_airport": dims["airport"].select(F.col("airport_first").alias("at")),
+        "dim_route": dims["route"].select(F.col("route_first").alias("at")),
+        "dim_airline": dims["airline"].select(F.col("airline_first").alias("at")),
+        "dim_aircraft": dims["aircraft"].select(F.col("aircraft_first").alias("at")),
+        "dim_time": acc["flight"].groupBy("scheduled_date").agg(F.min(BATCH).alias("at")).select("at"),
+        "dim_passenger": acc["passenger"].groupBy("passport_number", "email").agg(F.min(BATCH).alias("at")).select("at"),
+        "dim_service": first_seen(acc["service"], "service_code", "at").select("at"),
+        "fact_ticket_sales": frozen_ticket_sales(raw, verdicts).select(F.col("first_loaded_at").alias("at")),
+        "fact_flight_performance": flight_entry(acc, dims).select(F.col("entered").alias("at")),
+    }
+    parts = [
+        df.groupBy(F.col("at").alias(BATCH))
+        .agg(F.count(F.lit(1)).alias("rows_added"))
+        .select(BATCH, F.lit(name).alias("table_name"), "rows_added")
+        for name, df in entries.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def status_drift(frozen: DataFrame, ticket: DataFrame) -> DataFrame:
     """Tickets whose frozen status differs from the stored ticket's status now."""
     return (
