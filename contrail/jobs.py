@@ -346,11 +346,12 @@ def resume_warehouse_refresh(spark, extracts, stop_after: int = 7):
     """
     p = pipeline(spark, extracts)
     source, date = p.source.tables(), p.source.refresh_date()
+    counts = {t: p.source.row_count(t) for t in source}
     wh = WarehouseStore(spark, new_work_path(spark, "contrail-resume"))
-    wh.refresh(source, date, stop_after=stop_after)
+    wh.refresh(source, date, stop_after=stop_after, source_counts=counts)
     if stop_after < len(LOADS):
-        wh.load_table(LOADS[stop_after], source, date, commit=False)
-    wh.refresh(source, date)
+        wh.load_table(LOADS[stop_after], source, date, commit=False, source_counts=counts)
+    wh.refresh(source, date, source_counts=counts)
     return wh.row_counts()
 
 

@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
 
     The count reads at most ``max_rows + 1`` rows, so the check itself is
-    bounded whatever the table's size.
+    bounded whatever the table's size.  A verdict is remembered per plan
+    (same files, same projection), so a dimension is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    memo = (df.semanticHash(), max_rows)
+    if memo not in _checked:
+        _checked[memo] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[memo] else df

@@ -50,6 +50,9 @@ class SourceStore:
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in TABLE_NAMES}
 
+    def row_count(self, name: str) -> int | None:
+        return self.store.row_count(name)
+
     def watermark(self) -> str | None:
         """The last batch decided, as UTC text (None before the first load)."""
         return self.table(VERDICTS).agg(sl.ts_text(F.max(BATCH)).alias("w")).collect()[0]["w"]
@@ -75,7 +78,7 @@ class SourceStore:
             return verdicts
         accepted = verdicts.batches.where("accepted").select(BATCH)
         tables = sl.merge_state(fresh, accepted, prior)
-        parts = {t: (SNAPSHOT, self.store.write_part(t, df)) for t, df in tables.items()}
+        parts = {t: self.store.counted_part(t, df, SNAPSHOT) for t, df in tables.items()}
         parts[VERDICTS] = (APPEND, self.store.write_part(VERDICTS, verdicts.batches), verdicts.count)
         self.store.commit("load", parts)
         return verdicts
@@ -120,7 +123,8 @@ class Pipeline:
             from contrail.plans.warehouse import WarehouseStore
 
             wh = WarehouseStore(self.spark, f"{self.root}/warehouse")
-            wh.refresh(self.source.tables(), self.source.refresh_date())
+            counts = {t: self.source.row_count(t) for t in TABLE_NAMES}
+            wh.refresh(self.source.tables(), self.source.refresh_date(), source_counts=counts)
             self._warehouse = wh
         return self._warehouse
 

@@ -40,6 +40,12 @@ from contrail.specs import (
 )
 
 
+# New rows of a load are keyed with one window over all rows when the source
+# table that bounds them holds at most this many rows; beyond it, keys are
+# assigned per range partition.
+SMALL_KEYING_ROWS = 1_000_000
+
+
 class LoadRejected(RuntimeError):
     """A warehouse load broke a key, reference or rule; nothing was written."""
 
@@ -111,6 +117,8 @@ class TableLoad:
     references: dict[str, tuple[str, str]]
     # Rule checks: name -> SQL predicate true on a broken row
     rules: dict[str, str]
+    # Source table whose row count bounds the new rows (for choosing how to key them)
+    driver: str | None = None
 
 
 def _b(df: DataFrame) -> DataFrame:
@@ -311,49 +319,61 @@ def build_fact_ticket_service(src, wh, _):
 
 
 LOADS: tuple[TableLoad, ...] = (
-    TableLoad("dim_country", ("country_code",), "country_key", build_dim_country, {}, {}),
+    TableLoad(
+        "dim_country", ("country_code",), "country_key", build_dim_country,
+        references={}, rules={}, driver="country",
+    ),
     TableLoad(
         "dim_city", ("city_code",), "city_key", build_dim_city,
-        {"country_key": ("dim_country", "country_key")}, {},
+        references={"country_key": ("dim_country", "country_key")}, rules={}, driver="city",
     ),
     TableLoad(
         "dim_airport", ("iata_code",), "airport_key", build_dim_airport,
-        {"city_key": ("dim_city", "city_key")}, {},
+        references={"city_key": ("dim_city", "city_key")}, rules={}, driver="airport",
     ),
     TableLoad(
         "dim_route", ("route_code",), "route_key", build_dim_route,
-        {
+        references={
             "origin_airport_key": ("dim_airport", "airport_key"),
             "destination_airport_key": ("dim_airport", "airport_key"),
         },
-        {"airports": "origin_airport_key = destination_airport_key", "distance": "distance_km <= 0"},
+        rules={"airports": "origin_airport_key = destination_airport_key", "distance": "distance_km <= 0"},
+        driver="route",
     ),
     TableLoad(
         "dim_airline", ("iata_code",), "airline_key", build_dim_airline,
-        {"country_key": ("dim_country", "country_key")}, {},
+        references={"country_key": ("dim_country", "country_key")}, rules={}, driver="airline",
     ),
     TableLoad(
-        "dim_aircraft", ("tail_number",), "aircraft_key", build_dim_aircraft, {},
-        {
+        "dim_aircraft", ("tail_number",), "aircraft_key", build_dim_aircraft,
+        references={},
+        rules={
             "seats": "CAST(economy_seats AS INT) + business_seats + first_seats > total_seats",
             "seat_range": "total_seats <= 0 OR economy_seats < 0 OR business_seats < 0 OR first_seats < 0",
         },
+        driver="aircraft",
+    ),
+    TableLoad(
+        "dim_time", ("time_id",), None, build_dim_time, references={}, rules={}, driver="flight",
     ),
-    TableLoad("dim_time", ("time_id",), None, build_dim_time, {}, {}),
     TableLoad(
-        "dim_passenger", ("passport_number", "email"), "passenger_key", build_dim_passenger, {}, {}
+        "dim_passenger", ("passport_number", "email"), "passenger_key", build_dim_passenger,
+        references={}, rules={}, driver="passenger",
+    ),
+    TableLoad(
+        "dim_service", ("service_code",), "service_key", build_dim_service,
+        references={}, rules={}, driver="service",
     ),
-    TableLoad("dim_service", ("service_code",), "service_key", build_dim_service, {}, {}),
     TableLoad(
         "fact_ticket_sales", ("ticket_number",), "ticket_sales_id", build_fact_ticket_sales,
-        {
+        references={
             "time_id": ("dim_time", "time_id"),
             "passenger_key": ("dim_passenger", "passenger_key"),
             "route_key": ("dim_route", "route_key"),
             "airline_key": ("dim_airline", "airline_key"),
             "aircraft_key": ("dim_aircraft", "aircraft_key"),
         },
-        {
+        rules={
             "cabin_class": _in("cabin_class", CABIN_CLASS),
             "ticket_status": _in("ticket_status", TICKET_STATUS),
             "payment_method": _in("payment_method", PAYMENT_METHOD, nullable=True),
@@ -361,40 +381,43 @@ LOADS: tuple[TableLoad, ...] = (
             "price": "price < 0",
             "baggage_kg": "baggage_kg < 0",
         },
+        driver="ticket",
     ),
     TableLoad(
         "fact_flight_performance", ("flight_number", "time_id"), "flight_perf_id",
         build_fact_flight_performance,
-        {
+        references={
             "time_id": ("dim_time", "time_id"),
             "route_key": ("dim_route", "route_key"),
             "airline_key": ("dim_airline", "airline_key"),
             "aircraft_key": ("dim_aircraft", "aircraft_key"),
         },
-        {
+        rules={
             "status": _in("status", FLIGHT_STATUS),
             "measures": "delay_minutes < 0 OR tickets_sold < 0 OR total_revenue < 0",
         },
+        driver="flight",
     ),
     TableLoad(
         "bridge_ticket_service", ("ticket_number", "service_key"), None,
         build_bridge_ticket_service,
-        {
+        references={
             "ticket_number": ("fact_ticket_sales", "ticket_number"),
             "service_key": ("dim_service", "service_key"),
         },
-        {"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
+        rules={"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
     ),
     TableLoad(
         "fact_ticket_service", ("ticket_number", "service_key"), "ticket_service_id",
         build_fact_ticket_service,
-        {
+        references={
             "time_id": ("dim_time", "time_id"),
             "passenger_key": ("dim_passenger", "passenger_key"),
             "service_key": ("dim_service", "service_key"),
             "ticket_number": ("fact_ticket_sales", "ticket_number"),
         },
-        {"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
+        rules={"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
+        driver="ticket_service",
     ),
 )
 LOAD_BY_NAME = {ld.name: ld for ld in LOADS}
@@ -451,14 +474,22 @@ def structural_problems(
     return out
 
 
-def count_and_rules(part: DataFrame, load: TableLoad) -> tuple[int, list[str]]:
-    """Row count and broken rules of a written part, in one aggregate."""
-    aggs = [F.count(F.lit(1)).alias("_n")] + [
-        F.sum(F.when(F.expr(p), 1).otherwise(0)).alias(r) for r, p in load.rules.items()
+def check_part(
+    name: str, part: DataFrame, load: TableLoad, wh: dict[str, DataFrame], existing: DataFrame
+) -> tuple[int, list[str]]:
+    """Row count and every broken key, reference and rule of a written part, in one job."""
+    aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows")] + [
+        F.sum(F.when(F.expr(p), 1).otherwise(0)).cast("bigint").alias(r) for r, p in load.rules.items()
     ]
-    row = part.agg(*aggs).collect()[0]
-    broken = [f"rule {r} broken by {row[r]} rows" for r in load.rules if row[r]]
-    return row["_n"], broken
+    names = ["_rows", *load.rules]
+    per_rule = part.agg(*aggs).select(
+        F.explode(F.array(*[F.struct(F.lit(n).alias("p"), F.col(n).alias("n")) for n in names])).alias("x")
+    ).select("x.p", "x.n")
+    structural = structural_problems(name, part, load, wh, existing).select("p", F.lit(1).cast("bigint").alias("n"))
+    found = {r.p: r.n for r in per_rule.unionByName(structural).collect()}
+    n = found.pop("_rows")
+    problems = [f"rule {r} broken by {found[r]} rows" if r in load.rules else r for r in found if found[r]]
+    return n, problems
 
 
 class WarehouseStore:
@@ -475,7 +506,12 @@ class WarehouseStore:
         return {n: self.table(n) for n in WAREHOUSE_TABLES}
 
     def load_table(
-        self, load: TableLoad, source: dict[str, DataFrame], refresh_date, commit: bool = True
+        self,
+        load: TableLoad,
+        source: dict[str, DataFrame],
+        refresh_date,
+        commit: bool = True,
+        source_counts: dict[str, int] | None = None,
     ) -> int:
         """Append the new rows of one table, all or nothing; returns rows added.
 
@@ -492,14 +528,15 @@ class WarehouseStore:
         else:
             new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
             base = 0 if self.store.row_count(load.name) == 0 else max_key(existing, load.surrogate)
-            new = assign_surrogate_keys(new, load.surrogate, list(load.natural_key), base)
+            bound = (source_counts or {}).get(load.driver)
+            small = bound is not None and bound <= SMALL_KEYING_ROWS
+            new = assign_surrogate_keys(new, load.surrogate, list(load.natural_key), base, small=small)
         new = conform(new, SCHEMAS[load.name])
         path = self.store.write_part(load.name, new)
         part = self.spark.read.schema(SCHEMAS[load.name]).parquet(path)
-        n, problems = count_and_rules(part, load)
+        n, problems = check_part(load.name, part, load, wh, existing)
         if n == 0:
             return 0
-        problems += [r.p for r in structural_problems(load.name, part, load, wh, existing).collect()]
         if problems:
             raise LoadRejected(f"{load.name}: " + "; ".join(problems))
         if commit:
@@ -511,6 +548,7 @@ class WarehouseStore:
         source: dict[str, DataFrame],
         as_of,
         stop_after: int | None = None,
+        source_counts: dict[str, int] | None = None,
     ) -> dict[str, int]:
         """Run the thirteen loads in order; stop at the first that fails its checks.
 
@@ -523,7 +561,7 @@ class WarehouseStore:
         for i, load in enumerate(LOADS):
             if stop_after is not None and i >= stop_after:
                 break
-            added[load.name] = self.load_table(load, source, refresh_date)
+            added[load.name] = self.load_table(load, source, refresh_date, source_counts=source_counts)
         return added
 
     def row_counts(self) -> DataFrame:

@@ -44,6 +44,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits: list[dict] | None = None
+        self._frames: dict[tuple, DataFrame] = {}
 
     # -- commit log ---------------------------------------------------------
     def commits(self) -> list[dict]:
@@ -85,6 +86,12 @@ class TableStore:
     # -- reads and writes ---------------------------------------------------
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         paths = self.parts(table)
+        memo = (table, tuple(paths), schema.json() if schema is not None else None)
+        if memo not in self._frames:
+            self._frames[memo] = self._read(table, paths, schema)
+        return self._frames[memo]
+
+    def _read(self, table: str, paths: list[str], schema: T.StructType | None) -> DataFrame:
         if not paths:
             if schema is None:
                 live = self._live(table)
@@ -127,7 +134,12 @@ class TableStore:
         """Create (or reset) tables with no rows, recording only their schemas."""
         self.commit(label, {t: (EMPTY, s.json(), 0) for t, s in schemas.items()})
 
+    def counted_part(self, table: str, df: DataFrame, kind: str) -> tuple[str, str, int]:
+        """Write a part and count its rows from the written files' footers."""
+        path = self.write_part(table, df)
+        return kind, path, self.spark.read.parquet(path).count()
+
     def write_tables(self, label: str, tables: dict[str, DataFrame], kind: str) -> None:
         """Write several tables, then commit them together."""
-        parts = {t: (kind, self.write_part(t, df)) for t, df in tables.items()}
+        parts = {t: self.counted_part(t, df, kind) for t, df in tables.items()}
         self.commit(label, parts)
