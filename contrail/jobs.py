@@ -23,9 +23,20 @@ from contrail.specs import SOURCE_TABLES, SPECS
 
 # -- source load ------------------------------------------------------------------
 
-def load_source_batch(spark: SparkSession, extracts: str) -> DataFrame:
-    """Validate and upsert every extract batch; one row per batch with its verdict."""
+def load_source_batch(spark: SparkSession, extracts: str, report: bool = True) -> DataFrame:
+    """Validate and upsert every extract batch; one row per batch with its verdict.
+
+    With ``report``, prints the row count of each stored table (from the
+    commit records) and the number of stored rows whose reference has no
+    parent, which the load lets through.
+    """
     p = pipeline(spark, extracts)
+    if report:
+        for t in SPECS:
+            print(f"{t}: {p.source.row_count(t)} rows")
+        orphans = checks.orphans(_stored(spark, extracts), SPECS)
+        for r in orphans.groupBy("child_table", "reference").count().collect():
+            print(f"{r.child_table}.{r.reference}: {r['count']} rows without a parent")
     return p.verdicts().select(BATCH, "accepted")
 
 
