@@ -110,7 +110,7 @@ class Pipeline:
         return self._source
 
     def stored(self, name: str) -> DataFrame:
-        """A stored source table with its contract columns."""
+        """A stored source table with its declared columns (bookkeeping dropped)."""
         spec = SPECS[name]
         return self.source.table(name).select(*spec.stored_names)
 
