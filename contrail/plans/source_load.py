@@ -152,6 +152,24 @@ def clash_starts(versions: DataFrame) -> DataFrame:
     )
 
 
+def contested_keys_only(versions: DataFrame) -> DataFrame:
+    """Versions of the keys that ever hold a value some other key also holds.
+
+    Only such keys can clash, and each keeps its whole history so its runs
+    end where they really end.  Values held by one key only (nearly all of
+    them) drop out before the fixpoint rounds, so the rounds work on a
+    small table however large the data grows.
+    """
+    contested = (
+        versions.groupBy("cid", "value")
+        .agg(F.countDistinct("pk").alias("keys"))
+        .where(F.col("keys") > 1)
+        .select("cid", "value")
+    )
+    involved = versions.join(contested, ["cid", "value"], "left_semi").select("cid", "pk").distinct()
+    return versions.join(involved, ["cid", "pk"], "left_semi")
+
+
 @dataclass
 class Verdicts:
     """Accepted and rejected batches, with why a batch was rejected."""
@@ -186,7 +204,7 @@ def decide_batches(
         versions = keep.unionByName(fresh)
     else:
         versions = versions.join(F.broadcast(ok), BATCH, "left_semi")
-    versions = versions.checkpoint(eager=True)
+    versions = contested_keys_only(versions).checkpoint(eager=True)
 
     rejected: list[str] = []
     while True:
