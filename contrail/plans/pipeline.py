@@ -27,6 +27,18 @@ VERDICT_SCHEMA = T.StructType(
 )
 
 
+def changed_tables(raw: dict[str, DataFrame], accepted: DataFrame) -> set[str]:
+    """Names of the tables with at least one row in an accepted batch (one small job)."""
+    acc = F.broadcast(accepted.select(BATCH))
+    names = [
+        df.join(acc, BATCH, "left_semi").limit(1).select(F.lit(t).alias("t")) for t, df in raw.items()
+    ]
+    union = names[0]
+    for n in names[1:]:
+        union = union.unionByName(n)
+    return {r.t for r in union.collect()}
+
+
 class SourceStore:
     """The twelve stored source tables plus the verdict of every batch applied."""
 
@@ -78,6 +90,9 @@ class SourceStore:
             return verdicts
         accepted = verdicts.batches.where("accepted").select(BATCH)
         tables = sl.merge_state(fresh, accepted, prior)
+        if prior is not None:
+            touched = changed_tables(fresh, accepted)
+            tables = {t: df for t, df in tables.items() if t in touched}
         parts = {t: self.store.counted_part(t, df, SNAPSHOT) for t, df in tables.items()}
         parts[VERDICTS] = (APPEND, self.store.write_part(VERDICTS, verdicts.batches), verdicts.count)
         self.store.commit("load", parts)
