@@ -423,15 +423,22 @@ LOADS: tuple[TableLoad, ...] = (
 LOAD_BY_NAME = {ld.name: ld for ld in LOADS}
 
 
-def fit_measures(df: DataFrame) -> DataFrame:
-    """Narrow flight totals to their stored types, failing the load on overflow."""
-    too_big = df.where(
-        (F.col("tickets_sold") > SMALLINT_MAX)
-        | (F.col("total_revenue") > F.lit(MONEY_LIMIT).cast("decimal(10,2)"))
+OVERFLOW = "flight total overflows its column"
+
+
+def guard_measures(df: DataFrame) -> DataFrame:
+    """Fail the writing job when a flight total does not fit its stored type.
+
+    The check runs inside the job that writes the part, so the totals are
+    computed once; a failed job leaves an uncommitted part that is never read.
+    """
+    too_big = (F.col("tickets_sold") > SMALLINT_MAX) | (
+        F.col("total_revenue") > F.lit(MONEY_LIMIT).cast("decimal(10,2)")
+    )
+    fail = F.raise_error(F.concat(F.lit(OVERFLOW + ": "), F.col("flight_number")))
+    return df.withColumn(
+        "tickets_sold", F.when(too_big, fail.cast("bigint")).otherwise(F.col("tickets_sold"))
     )
-    if not too_big.isEmpty():
-        raise LoadRejected("fact_flight_performance: a flight total overflows its column")
-    return df
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -522,17 +529,19 @@ class WarehouseStore:
         existing = wh[load.name]
         new = load.build(source, wh, refresh_date)
         if load.name == "fact_flight_performance":
-            new = fit_measures(new)
-        if load.surrogate is None:
-            new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
-        else:
-            new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
-            base = 0 if self.store.row_count(load.name) == 0 else max_key(existing, load.surrogate)
-            bound = (source_counts or {}).get(load.driver)
-            small = bound is not None and bound <= SMALL_KEYING_ROWS
-            new = assign_surrogate_keys(new, load.surrogate, list(load.natural_key), base, small=small)
-        new = conform(new, SCHEMAS[load.name])
-        path = self.store.write_part(load.name, new)
+            new = guard_measures(new)
+        new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
+        try:
+            if load.surrogate is not None:
+                base = 0 if self.store.row_count(load.name) == 0 else max_key(existing, load.surrogate)
+                bound = (source_counts or {}).get(load.driver)
+                small = bound is not None and bound <= SMALL_KEYING_ROWS
+                new = assign_surrogate_keys(new, load.surrogate, list(load.natural_key), base, small=small)
+            path = self.store.write_part(load.name, conform(new, SCHEMAS[load.name]))
+        except Exception as err:
+            if OVERFLOW in str(err):
+                raise LoadRejected(f"{load.name}: a flight total overflows its column") from err
+            raise
         part = self.spark.read.schema(SCHEMAS[load.name]).parquet(path)
         n, problems = check_part(load.name, part, load, wh, existing)
         if n == 0:
