@@ -85,7 +85,11 @@ def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
     """
     rej = rejected_rows(raw, verdicts)
     acc_versions = sl.unique_value_versions(accepted_rows(raw, verdicts))
-    runs = sl.value_runs(acc_versions)
+    # Only values some rejected row also holds can be shared with it; keep the
+    # whole history of the accepted keys that hold such a value.
+    asked = sl.unique_value_versions(rej).select("cid", "value").distinct()
+    involved = acc_versions.join(asked, ["cid", "value"], "left_semi").select("cid", "pk").distinct()
+    runs = sl.value_runs(acc_versions.join(involved, ["cid", "pk"], "left_semi"))
     parts = []
     for spec in SOURCE_TABLES:
         key = list(spec.key)
