@@ -38,6 +38,8 @@ PAIRS = {
     "source_load_audit": R.LOAD_AUDIT,
     "passenger_versions_daily": R.PASSENGER_VERSIONS,
     "resume_warehouse_refresh": R.WAREHOUSE_ROW_COUNTS,
+    "incremental_ticket_sales": R.FROZEN_TICKET_SALES,
+    "frozen_status_drift": R.STATUS_DRIFT,
 }
 PAIRS.update({f"load_{t}": R.STORED_TABLES[t] for t in TABLE_NAMES})
 PAIRS.update(R.WAREHOUSE_TABLES)
