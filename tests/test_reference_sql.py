@@ -40,6 +40,7 @@ PAIRS = {
     "resume_warehouse_refresh": R.WAREHOUSE_ROW_COUNTS,
     "incremental_ticket_sales": R.FROZEN_TICKET_SALES,
     "frozen_status_drift": R.STATUS_DRIFT,
+    "rejected_batch_rows": R.QUARANTINE,
 }
 PAIRS.update({f"load_{t}": R.STORED_TABLES[t] for t in TABLE_NAMES})
 PAIRS.update(R.WAREHOUSE_TABLES)
