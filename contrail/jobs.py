@@ -8,7 +8,6 @@ refreshing the warehouse happen once per session and folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contrail.operators import checks
 from contrail.plans import history

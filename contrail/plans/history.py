@@ -21,7 +21,7 @@ from contrail.plans import source_load as sl
 from contrail.plans.source_reports import FLIGHT_KEY
 from contrail.functions.calendar import date_key
 from contrail.sources.extracts import BATCH
-from contrail.specs import SOURCE_TABLES, SPECS
+from contrail.specs import SOURCE_TABLES
 
 FROM, TO = "_from", "_to"
 
@@ -363,5 +363,5 @@ __all__ = [
     "passenger_versions",
     "frozen_ticket_sales",
     "status_drift",
-    "SPECS",
+    "daily_growth",
 ]

@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from contrail.plans import source_load as sl
 from contrail.plans.pipeline import SourceStore
-from contrail.sources.csv_files import csv_schema
 from contrail.sources.extracts import BATCH, trim_codes
 from contrail.sources.external import declared_schema
 from contrail.sources.store import APPEND, TableStore
@@ -133,4 +132,4 @@ def stored_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-__all__ = ["ExtractStreamLoader", "change_feed", "run_available", "to_envelope", "csv_schema"]
+__all__ = ["ExtractStreamLoader", "change_feed", "run_available", "to_envelope", "from_envelope"]
