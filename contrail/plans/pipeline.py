@@ -54,6 +54,15 @@ class SourceStore:
         schemas[VERDICTS] = VERDICT_SCHEMA
         self.store.create_empty("create", schemas)
 
+    def reset(self) -> None:
+        """Replace the twelve tables (and the batch verdicts) with empty typed ones.
+
+        Nothing is deleted: earlier parts are simply no longer referenced.
+        """
+        schemas = {s.name: sl.stored_schema(s) for s in SOURCE_TABLES}
+        schemas[VERDICTS] = VERDICT_SCHEMA
+        self.store.create_empty("reset", schemas)
+
     def table(self, name: str) -> DataFrame:
         if name == VERDICTS:
             return self.store.read(VERDICTS, VERDICT_SCHEMA)

@@ -506,6 +506,10 @@ class WarehouseStore:
         self.spark = spark
         self.store = TableStore(spark, root)
 
+    def reset(self) -> None:
+        """Replace the thirteen warehouse tables with empty typed ones (nothing is deleted)."""
+        self.store.create_empty("reset", SCHEMAS)
+
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, SCHEMAS[name])
 

@@ -166,3 +166,16 @@ def test_second_passenger_version_and_frozen_rows(spark, tmp_path):
     lines = {r.ticket_number: r.passenger_key for r in wh.table("fact_ticket_service").collect()}
     assert lines == {"T1": 1, "T2": 2}
     assert wh.table("fact_ticket_sales").count() == 2
+
+
+def test_reset_empties_tables_and_keys_restart(spark, tmp_path):
+    src = base_source(spark, flights=["F1"], passengers=[("P1", "p1@example.test")],
+                      bookings=[("B00001", "P1", "F1")], tickets=[("T1", "B00001", "10.00", "USED")])
+    wh = WarehouseStore(spark, str(tmp_path))
+    wh.refresh(src, "2025-05-03")
+    assert wh.table("fact_ticket_sales").count() == 1
+    wh.reset()
+    assert all(wh.table(t).count() == 0 for t in ("dim_country", "fact_ticket_sales", "bridge_ticket_service"))
+    assert wh.table("dim_country").schema == wh.tables()["dim_country"].schema
+    wh.refresh(src, "2025-05-03")
+    assert [r.country_key for r in wh.table("dim_country").collect()] == [1]
