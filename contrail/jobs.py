@@ -368,3 +368,9 @@ def resume_warehouse_refresh(spark, extracts, stop_after: int = 7):
 def daily_warehouse_refresh(spark, extracts):
     """Rows each warehouse table gains per accepted batch when refreshed after every batch."""
     return history.daily_growth(*_history_inputs(spark, extracts))
+
+
+def batch_rejection_summary(spark, extracts):
+    """Per month of extract: batches accepted and rejected, and rows quarantined."""
+    raw, verdicts = _history_inputs(spark, extracts)
+    return history.rejection_summary(verdicts, history.quarantine(raw, verdicts))

@@ -365,3 +365,27 @@ __all__ = [
     "status_drift",
     "daily_growth",
 ]
+
+
+# -- batch_rejection_summary -----------------------------------------------------------------
+
+def rejection_summary(verdicts: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per month of extract: batches decided, accepted and rejected, and rows quarantined.
+
+    Both inputs are aggregated to one row per month before they meet.
+    """
+    month = [F.year(BATCH).alias("year"), F.month(BATCH).alias("month_num")]
+    per_month = verdicts.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.sum(F.when(F.col("accepted"), 1).otherwise(0)).cast("bigint").alias("accepted_batches"),
+        F.sum(F.when(F.col("accepted"), 0).otherwise(1)).cast("bigint").alias("rejected_batches"),
+    )
+    rows = quarantined.groupBy(*month).agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    return per_month.join(rows, ["year", "month_num"], "left").select(
+        "year",
+        "month_num",
+        "batches",
+        "accepted_batches",
+        "rejected_batches",
+        F.coalesce(F.col("quarantined_rows"), F.lit(0)).alias("quarantined_rows"),
+    )
