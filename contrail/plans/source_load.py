@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators import checks
-from contrail.specs import SOURCE_TABLES, SPECS, TableSpec, spark_type
+from contrail.specs import SOURCE_TABLES, TableSpec, spark_type
 from contrail.sources.extracts import BATCH
 
 LOADED_AT = "loaded_at"  # batch that last wrote a stored row (kept for bookkeeping)
@@ -229,11 +229,6 @@ def stored_schema(spec: TableSpec) -> T.StructType:
     return T.StructType(fields)
 
 
-def empty_state(spark: SparkSession) -> dict[str, DataFrame]:
-    """The twelve stored source tables, empty and typed."""
-    return {s.name: spark.createDataFrame([], stored_schema(s)) for s in SOURCE_TABLES}
-
-
 def typed(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Cast validated extract columns to the stored types (they fit: limits passed)."""
     return df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns], BATCH)
@@ -289,27 +284,3 @@ def merge_state(
         )
         for spec in SOURCE_TABLES
     }
-
-
-@dataclass
-class SourceLoad:
-    verdicts: Verdicts
-    tables: dict[str, DataFrame]
-
-
-def load_sources(
-    spark: SparkSession,
-    raw: dict[str, DataFrame],
-    prior: dict[str, DataFrame] | None = None,
-    after=None,
-) -> SourceLoad:
-    """Decide every batch and compute the stored state (not yet written)."""
-    verdicts = decide_batches(spark, raw, prior, after)
-    accepted = verdicts.batches.where("accepted").select(BATCH)
-    if after is not None:
-        raw = {t: df.where(F.col(BATCH) > ts_lit(after)) for t, df in raw.items()}
-    return SourceLoad(verdicts, merge_state(raw, accepted, prior))
-
-
-def spec_of(name: str) -> TableSpec:
-    return SPECS[name]

@@ -420,7 +420,6 @@ LOADS: tuple[TableLoad, ...] = (
         driver="ticket_service",
     ),
 )
-LOAD_BY_NAME = {ld.name: ld for ld in LOADS}
 
 
 OVERFLOW = "flight total overflows its column"
