@@ -40,7 +40,7 @@ def exact_duplicates(
 
     frequent = frequent_keys(keyed, "text_sha256")
     totals = (
-        keyed.join(frequent, F.col("text_sha256") == F.col("item"))
+        keyed.join(F.broadcast(frequent), F.col("text_sha256") == F.col("item"))
         .groupBy("item", "parts")
         .agg(best(document_id).alias("total_id"), F.count(F.lit(1)).alias("total_size"))
     )

@@ -51,7 +51,7 @@ def repeated_line_bitmaps(
 
     frequent = frequent_keys(hashes, "high")
     totals = (
-        hashes.join(frequent, F.col("high") == F.col("item"))
+        hashes.join(F.broadcast(frequent), F.col("high") == F.col("item"))
         .groupBy("high", "low", "parts")
         .agg(F.min("id").alias("total_first"))
     )
