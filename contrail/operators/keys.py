@@ -23,17 +23,16 @@ def max_key(df: DataFrame, key_col: str) -> int:
 
 
 def assign_surrogate_keys(
-    df: DataFrame, key_col: str, order: list[str | Column], base: int = 0, small: bool = False
+    df: DataFrame, key_col: str, order: list[str | Column], base: int = 0, one_window: bool = False
 ) -> DataFrame:
     """Add ``key_col`` numbering the rows ``base + 1 ..`` in ``order``.
 
     ``order`` must identify a row (the natural key), so the numbering does
     not depend on how the input happens to be partitioned and a recomputed
-    numbering is the same.  ``small=True`` is for inputs with a proven small
-    bound (reference-sized dimensions): one window over all rows, no
-    checkpoint.
+    numbering is the same.  ``one_window`` is for reference data of fixed size: one window over all
+    rows, no checkpoint.
     """
-    if small:
+    if one_window:
         w = Window.orderBy(*order)
         return df.select((F.lit(base) + F.row_number().over(w)).cast("bigint").alias(key_col), *df.columns)
     numbered = (

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,10 @@ def changed_tables(raw: dict[str, DataFrame], accepted: DataFrame) -> set[str]:
     return {r.t for r in union.collect()}
 
 
+class LateBatches(RuntimeError):
+    """Extract batches older than the last decided one were never decided."""
+
+
 class SourceStore:
     """The twelve stored source tables plus the verdict of every batch applied."""
 
@@ -88,10 +93,13 @@ class SourceStore:
 
         All twelve tables and the verdicts are committed together, so a
         failure leaves the previous state in place; a rerun on the same input
-        finds no new batch and changes nothing.
+        finds no new batch and changes nothing.  Batches are applied in order,
+        so one that arrives after a later one was decided is an error.
         """
         self.create()
         after = self.watermark()
+        if after is not None:
+            self._refuse_late_batches(raw, after)
         prior = self.tables() if after is not None else None
         fresh = raw if after is None else {t: d.where(F.col(BATCH) > sl.ts_lit(after)) for t, d in raw.items()}
         verdicts = sl.decide_batches(self.spark, raw, prior, after)
@@ -107,6 +115,13 @@ class SourceStore:
         self.store.commit("load", parts)
         return verdicts
 
+    def _refuse_late_batches(self, raw: dict[str, DataFrame], after: str) -> None:
+        old = [df.where(F.col(BATCH) <= sl.ts_lit(after)).select(BATCH) for df in raw.values()]
+        batches = reduce(DataFrame.unionByName, old).distinct()
+        late = batches.join(self.table(VERDICTS), BATCH, "left_anti").select(sl.ts_text(F.col(BATCH))).collect()
+        if late:
+            raise LateBatches(f"never decided, but older than {after}: " + ", ".join(sorted(r[0] for r in late)))
+
 
 class Pipeline:
     def __init__(self, spark: SparkSession, raw_root: str):
@@ -147,8 +162,7 @@ class Pipeline:
             from contrail.plans.warehouse import WarehouseStore
 
             wh = WarehouseStore(self.spark, f"{self.root}/warehouse")
-            counts = {t: self.source.row_count(t) for t in TABLE_NAMES}
-            wh.refresh(self.source.tables(), self.source.refresh_date(), source_counts=counts)
+            wh.refresh(self.source.tables(), self.source.refresh_date())
             self._warehouse = wh
         return self._warehouse
 

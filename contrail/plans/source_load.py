@@ -222,11 +222,10 @@ def decide_batches(
 
 
 def stored_schema(spec: TableSpec) -> T.StructType:
-    fields = [T.StructField(c.name, spark_type(c.dtype), c.nullable) for c in spec.columns]
+    fields = {c.name: T.StructField(c.name, spark_type(c.dtype), c.nullable) for c in spec.columns}
     for name, (dtype, _) in spec.filled_on_insert.items():
-        fields.append(T.StructField(name, spark_type(dtype), False))
-    fields.append(T.StructField(LOADED_AT, T.TimestampType(), False))
-    return T.StructType(fields)
+        fields[name] = T.StructField(name, spark_type(dtype), False)
+    return T.StructType([*map(fields.get, spec.stored_names), T.StructField(LOADED_AT, T.TimestampType(), False)])
 
 
 def typed(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -262,7 +261,7 @@ def merge_table(
         else:
             out.append(F.col("_first").cast(dtype).alias(name))
     out.append(F.col(f"_latest.{BATCH}").alias(LOADED_AT))
-    return agg.select(*out).select(*spec.names, *spec.filled_on_insert, LOADED_AT)
+    return agg.select(*out).select(*spec.stored_names, LOADED_AT)
 
 
 def merge_state(

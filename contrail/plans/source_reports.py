@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import bounded_broadcast
 from contrail.specs import CANCELLED, TABLE_NAMES
 
 FLIGHT_KEY = ["flight_number", "scheduled_date"]
@@ -47,8 +46,8 @@ def route_revenue(ticket, booking, flight, route, airport) -> DataFrame:
         .groupBy("route_code")
         .agg(F.sum("tickets").alias("tickets"), F.sum("revenue").alias("revenue"))
     )
-    ap = bounded_broadcast(airport.select("iata_code", "airport_name"))
-    rt = bounded_broadcast(route.select("route_code", "origin_airport", "destination_airport"))
+    ap = airport.select("iata_code", "airport_name")
+    rt = route.select("route_code", "origin_airport", "destination_airport")
     o, d = ap.alias("o"), ap.alias("d")
     return (
         per_route.join(rt, "route_code")
@@ -92,9 +91,9 @@ def passenger_spend(passenger, booking, ticket) -> DataFrame:
 def delayed_flights(flight, route, airline) -> DataFrame:
     return (
         flight.where(F.col("delay_minutes") > 0)
-        .join(bounded_broadcast(route.select("route_code")), "route_code", "left_semi")
+        .join(route.select("route_code"), "route_code", "left_semi")
         .join(
-            bounded_broadcast(airline.select(F.col("iata_code").alias("airline_code"), "airline_name")),
+            airline.select(F.col("iata_code").alias("airline_code"), "airline_name"),
             "airline_code",
         )
         .select(
@@ -142,7 +141,7 @@ def service_attach_rate(ticket, ticket_service) -> DataFrame:
 def aircraft_utilisation(flight, route) -> DataFrame:
     return (
         flight.where(F.col("status") != F.lit(CANCELLED))
-        .join(bounded_broadcast(route.select("route_code", "distance_km")), "route_code")
+        .join(route.select("route_code", "distance_km"), "route_code")
         .groupBy(
             "tail_number",
             F.year("scheduled_date").alias("year"),

@@ -7,11 +7,8 @@ table's keys, references and rules, and only then commits it.  A refresh
 that stops part-way is resumed by running it again: committed tables yield
 no new rows, and an uncommitted part is never read.
 
-Join strategy: reference-sized dimensions (countries, cities, airports,
-airlines, aircraft, routes, services, dates) are broadcast behind a bounded
-row count; tickets, bookings, flights and passengers grow with the data and
-are joined by shuffle, where adaptive execution splits hot keys (a frequent
-passenger, a busy flight).
+Join strategy: all tables are files, so Spark knows their size in bytes and
+broadcasts a dimension only if it is small; larger sides are joined by shuffle.
 """
 
 from __future__ import annotations
@@ -24,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions.calendar import calendar_columns, date_key
-from contrail.operators.joins import bounded_broadcast
 from contrail.operators.keys import assign_surrogate_keys, max_key
 from contrail.plans.source_reports import FLIGHT_KEY, live_per_flight
 from contrail.sources.store import APPEND, TableStore
@@ -40,12 +36,6 @@ from contrail.specs import (
 )
 
 
-# New rows of a load are keyed with one window over all rows when the source
-# table that bounds them holds at most this many rows; beyond it, keys are
-# assigned per range partition.
-SMALL_KEYING_ROWS = 1_000_000
-
-
 class LoadRejected(RuntimeError):
     """A warehouse load broke a key, reference or rule; nothing was written."""
 
@@ -117,12 +107,10 @@ class TableLoad:
     references: dict[str, tuple[str, str]]
     # Rule checks: name -> SQL predicate true on a broken row
     rules: dict[str, str]
-    # Source table whose row count bounds the new rows (for choosing how to key them)
-    driver: str | None = None
-
-
-def _b(df: DataFrame) -> DataFrame:
-    return bounded_broadcast(df)
+    # Columns that may be null; all others are required
+    nullable: tuple[str, ...] = ()
+    # Reference data of fixed size is keyed in one window, growing tables per range partition
+    fixed_size: bool = False
 
 
 def _in(col: str, values: tuple[str, ...], nullable: bool = False) -> str:
@@ -139,18 +127,18 @@ def build_dim_country(src, wh, _):
 
 def build_dim_city(src, wh, _):
     return src["city"].join(
-        _b(wh["dim_country"].select("country_code", "country_key")), "country_code"
+        wh["dim_country"].select("country_code", "country_key"), "country_code"
     ).select("city_code", "city_name", "country_key")
 
 
 def build_dim_airport(src, wh, _):
     return src["airport"].join(
-        _b(wh["dim_city"].select("city_code", "city_key")), "city_code"
+        wh["dim_city"].select("city_code", "city_key"), "city_code"
     ).select("iata_code", "airport_name", "city_key")
 
 
 def build_dim_route(src, wh, _):
-    ap = _b(wh["dim_airport"].select("iata_code", "airport_key"))
+    ap = wh["dim_airport"].select("iata_code", "airport_key")
     o = ap.select(F.col("iata_code").alias("origin_airport"), F.col("airport_key").alias("origin_airport_key"))
     d = ap.select(
         F.col("iata_code").alias("destination_airport"),
@@ -166,7 +154,7 @@ def build_dim_route(src, wh, _):
 
 def build_dim_airline(src, wh, _):
     return src["airline"].join(
-        _b(wh["dim_country"].select("country_code", "country_key")), "country_code"
+        wh["dim_country"].select("country_code", "country_key"), "country_code"
     ).select("iata_code", "airline_name", "country_key")
 
 
@@ -218,12 +206,12 @@ def current_passenger_keys(dim_passenger: DataFrame) -> DataFrame:
 def flight_dimension_keys(flight: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
     """Flights with route, airline and aircraft keys; flights missing one are dropped."""
     return (
-        flight.join(_b(wh["dim_route"].select("route_code", "route_key")), "route_code")
+        flight.join(wh["dim_route"].select("route_code", "route_key"), "route_code")
         .join(
-            _b(wh["dim_airline"].select(F.col("iata_code").alias("airline_code"), "airline_key")),
+            wh["dim_airline"].select(F.col("iata_code").alias("airline_code"), "airline_key"),
             "airline_code",
         )
-        .join(_b(wh["dim_aircraft"].select("tail_number", "aircraft_key")), "tail_number")
+        .join(wh["dim_aircraft"].select("tail_number", "aircraft_key"), "tail_number")
     )
 
 
@@ -291,7 +279,7 @@ def build_bridge_ticket_service(src, wh, _):
     existing = wh["bridge_ticket_service"].select("ticket_number", "service_key")
     return (
         src["ticket_service"]
-        .join(_b(wh["dim_service"].select("service_code", "service_key")), "service_code")
+        .join(wh["dim_service"].select("service_code", "service_key"), "service_code")
         .select("ticket_number", "service_key", "quantity", "price_paid")
         .join(existing, ["ticket_number", "service_key"], "left_anti")
     )
@@ -321,15 +309,15 @@ def build_fact_ticket_service(src, wh, _):
 LOADS: tuple[TableLoad, ...] = (
     TableLoad(
         "dim_country", ("country_code",), "country_key", build_dim_country,
-        references={}, rules={}, driver="country",
+        references={}, rules={}, fixed_size=True,
     ),
     TableLoad(
         "dim_city", ("city_code",), "city_key", build_dim_city,
-        references={"country_key": ("dim_country", "country_key")}, rules={}, driver="city",
+        references={"country_key": ("dim_country", "country_key")}, rules={}, fixed_size=True,
     ),
     TableLoad(
         "dim_airport", ("iata_code",), "airport_key", build_dim_airport,
-        references={"city_key": ("dim_city", "city_key")}, rules={}, driver="airport",
+        references={"city_key": ("dim_city", "city_key")}, rules={}, fixed_size=True,
     ),
     TableLoad(
         "dim_route", ("route_code",), "route_key", build_dim_route,
@@ -338,11 +326,11 @@ LOADS: tuple[TableLoad, ...] = (
             "destination_airport_key": ("dim_airport", "airport_key"),
         },
         rules={"airports": "origin_airport_key = destination_airport_key", "distance": "distance_km <= 0"},
-        driver="route",
+        fixed_size=True,
     ),
     TableLoad(
         "dim_airline", ("iata_code",), "airline_key", build_dim_airline,
-        references={"country_key": ("dim_country", "country_key")}, rules={}, driver="airline",
+        references={"country_key": ("dim_country", "country_key")}, rules={}, fixed_size=True,
     ),
     TableLoad(
         "dim_aircraft", ("tail_number",), "aircraft_key", build_dim_aircraft,
@@ -351,18 +339,18 @@ LOADS: tuple[TableLoad, ...] = (
             "seats": "CAST(economy_seats AS INT) + business_seats + first_seats > total_seats",
             "seat_range": "total_seats <= 0 OR economy_seats < 0 OR business_seats < 0 OR first_seats < 0",
         },
-        driver="aircraft",
+        fixed_size=True,
     ),
     TableLoad(
-        "dim_time", ("time_id",), None, build_dim_time, references={}, rules={}, driver="flight",
+        "dim_time", ("time_id",), None, build_dim_time, references={}, rules={}, fixed_size=True,
     ),
     TableLoad(
         "dim_passenger", ("passport_number", "email"), "passenger_key", build_dim_passenger,
-        references={}, rules={}, driver="passenger",
+        references={}, rules={}, nullable=("phone", "valid_to"),
     ),
     TableLoad(
         "dim_service", ("service_code",), "service_key", build_dim_service,
-        references={}, rules={}, driver="service",
+        references={}, rules={}, fixed_size=True,
     ),
     TableLoad(
         "fact_ticket_sales", ("ticket_number",), "ticket_sales_id", build_fact_ticket_sales,
@@ -381,7 +369,7 @@ LOADS: tuple[TableLoad, ...] = (
             "price": "price < 0",
             "baggage_kg": "baggage_kg < 0",
         },
-        driver="ticket",
+        nullable=("payment_method",),
     ),
     TableLoad(
         "fact_flight_performance", ("flight_number", "time_id"), "flight_perf_id",
@@ -396,7 +384,6 @@ LOADS: tuple[TableLoad, ...] = (
             "status": _in("status", FLIGHT_STATUS),
             "measures": "delay_minutes < 0 OR tickets_sold < 0 OR total_revenue < 0",
         },
-        driver="flight",
     ),
     TableLoad(
         "bridge_ticket_service", ("ticket_number", "service_key"), None,
@@ -417,7 +404,6 @@ LOADS: tuple[TableLoad, ...] = (
             "ticket_number": ("fact_ticket_sales", "ticket_number"),
         },
         rules={"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
-        driver="ticket_service",
     ),
 )
 
@@ -483,18 +469,20 @@ def structural_problems(
 def check_part(
     name: str, part: DataFrame, load: TableLoad, wh: dict[str, DataFrame], existing: DataFrame
 ) -> tuple[int, list[str]]:
-    """Row count and every broken key, reference and rule of a written part, in one job."""
+    """Row count and every missing value, broken key, reference and rule of a written part, in one job."""
+    required = [c for c in SCHEMAS[name].names if c not in load.nullable]
+    rules = load.rules | {f"{c} required": f"{c} IS NULL" for c in required}
     aggs = [F.count(F.lit(1)).cast("bigint").alias("_rows")] + [
-        F.sum(F.when(F.expr(p), 1).otherwise(0)).cast("bigint").alias(r) for r, p in load.rules.items()
+        F.sum(F.when(F.expr(p), 1).otherwise(0)).cast("bigint").alias(r) for r, p in rules.items()
     ]
-    names = ["_rows", *load.rules]
+    names = ["_rows", *rules]
     per_rule = part.agg(*aggs).select(
         F.explode(F.array(*[F.struct(F.lit(n).alias("p"), F.col(n).alias("n")) for n in names])).alias("x")
     ).select("x.p", "x.n")
     structural = structural_problems(name, part, load, wh, existing).select("p", F.lit(1).cast("bigint").alias("n"))
     found = {r.p: r.n for r in per_rule.unionByName(structural).collect()}
     n = found.pop("_rows")
-    problems = [f"rule {r} broken by {found[r]} rows" if r in load.rules else r for r in found if found[r]]
+    problems = [f"rule {r} broken by {found[r]} rows" if r in rules else r for r in found if found[r]]
     return n, problems
 
 
@@ -521,7 +509,6 @@ class WarehouseStore:
         source: dict[str, DataFrame],
         refresh_date,
         commit: bool = True,
-        source_counts: dict[str, int] | None = None,
     ) -> int:
         """Append the new rows of one table, all or nothing; returns rows added.
 
@@ -537,9 +524,8 @@ class WarehouseStore:
         try:
             if load.surrogate is not None:
                 base = 0 if self.store.row_count(load.name) == 0 else max_key(existing, load.surrogate)
-                bound = (source_counts or {}).get(load.driver)
-                small = bound is not None and bound <= SMALL_KEYING_ROWS
-                new = assign_surrogate_keys(new, load.surrogate, list(load.natural_key), base, small=small)
+                order = list(load.natural_key)
+                new = assign_surrogate_keys(new, load.surrogate, order, base, one_window=load.fixed_size)
             path = self.store.write_part(load.name, conform(new, SCHEMAS[load.name]))
         except Exception as err:
             if OVERFLOW in str(err):
@@ -560,7 +546,6 @@ class WarehouseStore:
         source: dict[str, DataFrame],
         as_of,
         stop_after: int | None = None,
-        source_counts: dict[str, int] | None = None,
     ) -> dict[str, int]:
         """Run the thirteen loads in order; stop at the first that fails its checks.
 
@@ -573,7 +558,7 @@ class WarehouseStore:
         for i, load in enumerate(LOADS):
             if stop_after is not None and i >= stop_after:
                 break
-            added[load.name] = self.load_table(load, source, refresh_date, source_counts=source_counts)
+            added[load.name] = self.load_table(load, source, refresh_date)
         return added
 
     def row_counts(self) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.money import exact_mean
-from contrail.operators.joins import bounded_broadcast
 from contrail.specs import CANCELLED
 
 
@@ -35,7 +34,7 @@ def _resum(df: DataFrame, *keys) -> DataFrame:
 
 def monthly_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     per_day = _tickets_revenue(live_sales(fact), "time_id")
-    t = bounded_broadcast(dim_time.select("time_id", "year", "month_num", "month_name"))
+    t = dim_time.select("time_id", "year", "month_num", "month_name")
     return _resum(per_day.join(t, "time_id"), "year", "month_num", "month_name").orderBy(
         "year", "month_num"
     )
@@ -43,8 +42,8 @@ def monthly_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
 
 def airline_revenue(fact: DataFrame, dim_airline: DataFrame, dim_country: DataFrame) -> DataFrame:
     per_airline = _tickets_revenue(live_sales(fact), "airline_key")
-    al = bounded_broadcast(dim_airline.select("airline_key", "airline_name", "country_key"))
-    co = bounded_broadcast(dim_country.select("country_key", "country_name"))
+    al = dim_airline.select("airline_key", "airline_name", "country_key")
+    co = dim_country.select("country_key", "country_name")
     summed = _resum(per_airline.join(al, "airline_key").join(co, "country_key"), "airline_name", "country_name")
     return summed.select(
         "airline_name",
@@ -59,15 +58,15 @@ def route_cabin_revenue(
     fact: DataFrame, dim_route: DataFrame, dim_airport: DataFrame, dim_city: DataFrame
 ) -> DataFrame:
     per_route = _tickets_revenue(live_sales(fact), "route_key", "cabin_class")
-    city = bounded_broadcast(dim_city.select("city_key", "city_name"))
-    airport_city = bounded_broadcast(
+    city = dim_city.select("city_key", "city_name")
+    airport_city = (
         dim_airport.select("airport_key", "city_key").join(city, "city_key").select("airport_key", "city_name")
     )
     o = airport_city.select(F.col("airport_key").alias("origin_airport_key"), F.col("city_name").alias("origin_city"))
     d = airport_city.select(
         F.col("airport_key").alias("destination_airport_key"), F.col("city_name").alias("destination_city")
     )
-    routes = bounded_broadcast(
+    routes = (
         dim_route.select("route_key", "route_code", "origin_airport_key", "destination_airport_key")
     )
     joined = per_route.join(routes, "route_key").join(o, "origin_airport_key").join(d, "destination_airport_key")
@@ -84,8 +83,8 @@ def service_revenue_by_category(
         F.sum(F.col("quantity").cast("bigint")).alias("quantity"),
         F.sum("price_paid").alias("revenue"),
     )
-    svc = bounded_broadcast(dim_service.select("service_key", "category"))
-    t = bounded_broadcast(dim_time.select("time_id", "year", "month_num"))
+    svc = dim_service.select("service_key", "category")
+    t = dim_time.select("time_id", "year", "month_num")
     return (
         per_key.join(svc, "service_key")
         .join(t, "time_id")
@@ -99,7 +98,7 @@ def service_revenue_by_category(
 
 
 def flight_load_factor(ffp: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
-    ac = bounded_broadcast(dim_aircraft.select("aircraft_key", "total_seats"))
+    ac = dim_aircraft.select("aircraft_key", "total_seats")
     return ffp.join(ac, "aircraft_key").select(
         "flight_number",
         "time_id",
@@ -119,10 +118,10 @@ def airline_punctuality(ffp: DataFrame, dim_airline: DataFrame, dim_time: DataFr
         F.sum(F.when(flown, F.col("delay_minutes").cast("bigint"))).alias("delay_sum"),
         F.sum(F.when(flown, 1).otherwise(0)).alias("flown"),
     )
-    al = bounded_broadcast(
+    al = (
         dim_airline.select("airline_key", F.col("iata_code").alias("airline_code"), "airline_name")
     )
-    t = bounded_broadcast(dim_time.select("time_id", "year", "month_num"))
+    t = dim_time.select("time_id", "year", "month_num")
     return (
         per_key.join(al, "airline_key")
         .join(t, "time_id")
@@ -169,7 +168,7 @@ def nationality_revenue(fact: DataFrame, dim_passenger: DataFrame, dim_country:
         F.sum("tickets").cast("bigint").alias("tickets_sold"),
         F.sum("revenue").cast("decimal(20,2)").alias("total_revenue"),
     )
-    co = bounded_broadcast(
+    co = (
         dim_country.select(F.col("country_code").alias("nationality"), "country_name")
     )
     return per_nat.join(co, "nationality", "left").select(
@@ -179,7 +178,7 @@ def nationality_revenue(fact: DataFrame, dim_passenger: DataFrame, dim_country:
 
 def weekday_revenue(fact: DataFrame, dim_time: DataFrame) -> DataFrame:
     per_day = _tickets_revenue(live_sales(fact), "time_id")
-    t = bounded_broadcast(dim_time.select("time_id", "day_of_week", "day_name", "is_weekend"))
+    t = dim_time.select("time_id", "day_of_week", "day_name", "is_weekend")
     return _resum(per_day.join(t, "time_id"), "day_of_week", "day_name", "is_weekend").orderBy(
         "day_of_week"
     )

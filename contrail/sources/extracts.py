@@ -9,12 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from contrail.specs import SPECS, TABLE_NAMES, TableSpec
+from contrail.specs import MONEY, SPECS, TABLE_NAMES, TableSpec, spark_type
 
 BATCH = "extracted_at"
 
 
+# Types that extracts hold in a wider form than the stored tables, so that limits can be checked.
+_WIDER = {"smallint": "int", MONEY: "decimal(12,2)"}
+
+
+def declared_schema(table: str) -> T.StructType:
+    """The columns of a raw extract with their declared types."""
+    fields = [T.StructField(c.name, spark_type(_WIDER.get(c.dtype, c.dtype))) for c in SPECS[table].columns]
+    return T.StructType([*fields, T.StructField(BATCH, T.TimestampType())])
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
@@ -25,10 +36,12 @@ def trim_codes(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """One raw extract table, its declared columns plus ``extracted_at``, codes trimmed."""
-    spec = SPECS[table]
-    df = spark.read.parquet(table_path(root, table)).select(*spec.names, BATCH)
-    return trim_codes(df, spec)
+    """One raw extract table under its declared schema, codes trimmed.
+
+    A file that holds another type, such as a finer decimal, fails the read.
+    """
+    df = spark.read.schema(declared_schema(table)).parquet(table_path(root, table))
+    return trim_codes(df, SPECS[table])
 
 
 def read_extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:

@@ -56,8 +56,10 @@ class TableStore:
                     .json(f"{self.root}/_commits")
                 )
                 rows = [r.asDict() for r in df.collect()]
-            except AnalysisException:
-                rows = []
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []  # nothing committed yet
             self._commits = sorted(rows, key=lambda r: (r["committed_at"], r["commit_id"]))
         return self._commits
 

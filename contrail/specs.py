@@ -85,6 +85,7 @@ class TableSpec:
     # Columns the extract omits that the stored table fills on insert:
     # name -> (type, "zero" | "load_time").
     filled_on_insert: dict[str, tuple[str, str]] = field(default_factory=dict)
+    filled_before: str | None = None  # stored column they come before; none: they come last
 
     @property
     def names(self) -> list[str]:
@@ -92,7 +93,8 @@ class TableSpec:
 
     @property
     def stored_names(self) -> list[str]:
-        return self.names + list(self.filled_on_insert)
+        place = self.names.index(self.filled_before) if self.filled_before else len(self.names)
+        return [*self.names[:place], *self.filled_on_insert, *self.names[place:]]
 
     @property
     def value_cols(self) -> list[str]:
@@ -206,6 +208,7 @@ AIRCRAFT = TableSpec(
     ),
     references=(Reference(("airline_code",), "airline", ("iata_code",)),),
     filled_on_insert={"first_seats": ("smallint", "zero")},
+    filled_before="airline_code",
 )
 
 ROUTE = TableSpec(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import source_load as sl
-from contrail.plans.pipeline import SourceStore
+from contrail.plans.pipeline import LateBatches, SourceStore
 from contrail.sources.extracts import BATCH, read_extracts
 from contrail.specs import SPECS, TABLE_NAMES
 from compare import rows
@@ -29,3 +29,12 @@ def test_two_steps_equal_one_load(spark, data_dir, tmp_path, split):
         cols = SPECS[t].stored_names
         assert rows(stepped.table(t).select(*cols).collect()) == rows(whole.table(t).select(*cols).collect()), t
     assert rows(stepped.table("_batches").collect()) == rows(whole.table("_batches").collect())
+
+
+def test_batch_older_than_the_last_decided_is_refused(spark, data_dir, tmp_path):
+    raw = read_extracts(spark, f"{data_dir}/sf0.001")
+    batches = [r[0] for r in raw["ticket"].select(BATCH).distinct().orderBy(BATCH).limit(3).collect()]
+    store = SourceStore(spark, str(tmp_path / "late"))
+    store.apply({t: df.where(F.col(BATCH) == batches[2]) for t, df in raw.items()})
+    with pytest.raises(LateBatches, match=batches[1].strftime("%Y-%m-%d")):
+        store.apply({t: df.where(F.col(BATCH).isin(*batches[1:])) for t, df in raw.items()})
