@@ -9,9 +9,10 @@ fitted by expectation maximisation on labelled documents.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,14 @@ CACHED_WORDS = 500_000
 SLICE_CHARACTERS = 4_000_000
 
 
-def _letters() -> re.Pattern:
-    """Runs of letters; characters such as fractions are alphanumeric but no letters."""
-    others = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-    return re.compile(rf"[^\W\d_{others}]{{1,{LONGEST_WORD}}}")
+# Runs of letters, and a few signs such as fractions that also count as alphanumeric.
+WORDS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
+
+
+def split_words(text: str | None) -> list[str]:
+    """The lower-cased words of a text; none if it has no letter."""
+    words = WORDS.findall((text or "").lower())
+    return words if any(c.isalpha() for w in words for c in w) else []
 
 
 def vocabulary_pieces(tokenizer: Tokenizer) -> list[str]:
@@ -64,7 +69,8 @@ class _Lattice:
             for stop in range(1, n + 1):
                 for start in range(max(0, stop - self.longest), stop):
                     other = self.unknown if stop - start == 1 else self.none
-                    ids = np.fromiter((self.ids.get(w[start:stop], other) for w in group), np.int64, len(group))
+                    parts = map(itemgetter(slice(start, stop)), group)
+                    ids = np.fromiter(map(self.ids.get, parts, repeat(other)), np.int64, len(group))
                     if (ids != self.none).any():
                         cuts.append((start, stop, ids))
             yield places, n, cuts
@@ -86,7 +92,7 @@ class _Scorer:
     """Scores texts with a model and remembers the scores of words."""
 
     def __init__(self, model: LanguageModel):
-        self.model, self.lattice, self.letters = model, _Lattice(model.pieces), _letters()
+        self.model, self.lattice = model, _Lattice(model.pieces)
         self.places: dict[str, int] = {}
         self.scores = np.empty((0, len(model.languages)))
 
@@ -100,7 +106,7 @@ class _Scorer:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """The most probable language of each whole text and its posterior probability."""
-        found = [self.letters.findall((t or "").lower()) for t in texts]
+        found = list(map(split_words, texts))
         new = list({w for words in found for w in words}.difference(self.places))
         if len(self.places) + len(new) > CACHED_WORDS:
             self.places.clear()
