@@ -56,16 +56,19 @@ def _encoder(tokenizer: Tokenizer) -> Encode:
     if tokenizer.kind != ".json":
         raise ValueError(f"unknown kind of tokenizer file: {tokenizer.kind}")
     plan = json.loads(tokenizer.data)
+    encode = _library_encoder(tokenizer.data)
     if _is_plain_byte_level(plan):
-        return _byte_level_encoder(plan)
+        encode = _byte_level_encoder(plan, encode)
+    return lambda texts: map(encode, texts)
+
+
+def _library_encoder(data: bytes) -> Callable[[str], np.ndarray]:
     import tokenizers
 
-    library = tokenizers.Tokenizer.from_str(tokenizer.data.decode())
+    library = tokenizers.Tokenizer.from_str(data.decode())
     library.no_truncation()
     library.no_padding()
-    return lambda texts: (
-        np.array(library.encode(t, add_special_tokens=False).ids, np.uint32) for t in texts
-    )
+    return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def _is_plain_byte_level(plan: dict) -> bool:
@@ -87,7 +90,8 @@ def _is_plain_byte_level(plan: dict) -> bool:
     return all(a < b for a, b in zip([255, *ranks], ranks))
 
 
-def _byte_level_encoder(plan: dict) -> Encode:
+def _byte_level_encoder(plan: dict, general: Callable[[str], np.ndarray]) -> Callable[[str], np.ndarray]:
+    """Encodes with tiktoken, and with ``general`` where a text has a run of blanks too long for it."""
     import tiktoken
 
     # Byte-level vocabularies write printable bytes as themselves, the rest from U+0100 on.
@@ -103,4 +107,11 @@ def _byte_level_encoder(plan: dict) -> Encode:
     encoding = tiktoken.Encoding(
         "byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
     )
-    return lambda texts: (encoding.encode_to_numpy(t, allowed_special="all") for t in texts)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return general(text)
+
+    return encode

@@ -32,6 +32,11 @@ def test_ids_equal_the_library(byte_bpe, library, text):
         assert next(iter(byte_bpe.encoder()([t]))).tolist() == ids_of(library, t)
 
 
+def test_very_long_run_of_blanks(byte_bpe, library):
+    text = "a" + " " * 1_200_000 + "b"
+    assert next(iter(byte_bpe.encoder()([text]))).tolist() == ids_of(library, text)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_other_tokenizer_files(name):
     ids = next(iter(load_tokenizer(name).encoder()(["Two words"])))
