@@ -8,6 +8,8 @@ fitted by expectation maximisation on labelled documents.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -76,7 +78,7 @@ class _Lattice:
             yield places, n, cuts
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageModel:
     """Languages and, per piece, its probability in each; two last rows: unlisted characters, no piece."""
 
@@ -84,8 +86,17 @@ class LanguageModel:
     pieces: list[str]
     probabilities: np.ndarray
 
-    def scorer(self) -> _Scorer:
-        return _Scorer(self)
+    @functools.cached_property
+    def version(self) -> str:
+        """Digest of the content; copies sent to the tasks of one job share it."""
+        names = repr((self.languages, self.pieces)).encode()
+        return hashlib.sha256(names + self.probabilities.tobytes()).hexdigest()
+
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, LanguageModel) and self.version == other.version
+
+    def __hash__(self) -> int:
+        return hash(self.version)
 
 
 class _Scorer:
@@ -126,6 +137,12 @@ class _Scorer:
         return self.model.languages[best], float(weight[best] / weight.sum())
 
 
+@functools.lru_cache(maxsize=1)
+def _scorer(model: LanguageModel) -> _Scorer:
+    """One scorer per worker process, so that later tasks find the words of earlier ones."""
+    return _Scorer(model)
+
+
 def _forward(cuts: list, n: int, words: int, probabilities: np.ndarray) -> np.ndarray:
     """Probability of each beginning of the words: forward[stop][word][language]."""
     forward = np.zeros((n + 1, words, probabilities.shape[1]))
@@ -221,7 +238,7 @@ def detected_language(text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def detect(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = _Scorer(model)
+        scorer = _scorer(model)
         for batch in batches:
             found = [x for part in _slices(batch.tolist()) for x in scorer.predict(part)]
             yield pd.DataFrame(found, columns=["lang", "score"])

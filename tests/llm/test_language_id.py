@@ -5,7 +5,14 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from contrail.llm.language_id import LanguageModel, _expected_counts, _Lattice, detected_language, fit_language_model
+from contrail.llm.language_id import (
+    LanguageModel,
+    _expected_counts,
+    _Lattice,
+    _Scorer,
+    detected_language,
+    fit_language_model,
+)
 from contrail.llm.queries import document_languages
 
 PIECES = ["▁", "▁a", "a", "b", "ab", "ba", "aba"]
@@ -32,7 +39,7 @@ def chance(piece, lang, m):
 def test_scores_sum_over_all_segmentations():
     m, words = model(), ["ab", "abab", "aczb", "b"]
     want = [[np.log(sum(np.prod([chance(p, k, m) for p in s]) for s in segmentations("▁" + w))) for k in (0, 1)] for w in words]
-    assert np.allclose(m.scorer().word_scores(words), want)
+    assert np.allclose(_Scorer(m).word_scores(words), want)
 
 
 def test_expected_counts_by_enumeration():
