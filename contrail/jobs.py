@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import checks
-from contrail.plans import history
+from contrail.plans import arrivals, history
 from contrail.plans import source_reports as sr
 from contrail.plans import warehouse_reports as wr
 from contrail.plans.pipeline import pipeline
@@ -123,6 +123,11 @@ def booking_total_mismatch(spark, extracts):
     return sr.booking_total_mismatch(s["booking"], s["ticket"])
 
 
+def double_booked_seats(spark, extracts):
+    s = _stored(spark, extracts)
+    return sr.double_booked_seats(s["ticket"], s["booking"], s["flight"])
+
+
 def service_attach_rate(spark, extracts):
     s = _stored(spark, extracts)
     return sr.service_attach_rate(s["ticket"], s["ticket_service"])
@@ -335,6 +340,16 @@ def passenger_versions_daily(spark, extracts):
     return history.passenger_versions(*_history_inputs(spark, extracts))
 
 
+def passenger_history(spark, extracts):
+    """Every version of every passenger with its validity period, for look-ups at any past moment."""
+    return arrivals.passenger_history(*_history_inputs(spark, extracts))
+
+
+def extract_latency(spark, extracts):
+    """Per table and month of the event, how long rows take to arrive in an accepted batch."""
+    return arrivals.extract_latency(*_history_inputs(spark, extracts), _stored(spark, extracts))
+
+
 def incremental_ticket_sales(spark, extracts):
     """Ticket sales fact as a refresh after every accepted batch appends and freezes it."""
     return history.frozen_ticket_sales(*_history_inputs(spark, extracts))

@@ -118,6 +118,22 @@ def booking_total_mismatch(booking, ticket) -> DataFrame:
     )
 
 
+def double_booked_seats(ticket, booking, flight) -> DataFrame:
+    """Seats on a flight that more than one live ticket holds, with those tickets."""
+    on_flights = booking.select("booking_ref", *FLIGHT_KEY).join(flight.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
+    return (
+        live(ticket)
+        .select("ticket_number", "booking_ref", "seat_number")
+        .join(on_flights, "booking_ref")
+        .groupBy(*FLIGHT_KEY, "seat_number")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.array_join(F.sort_array(F.collect_list("ticket_number")), ",").alias("ticket_numbers"),
+        )
+        .where(F.col("tickets") > 1)
+    )
+
+
 def service_attach_rate(ticket, ticket_service) -> DataFrame:
     with_lines = ticket_service.select("ticket_number").distinct().withColumn("has", F.lit(1))
     return (
