@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.operators import checks
-from contrail.plans import arrivals, history
+from contrail.plans import arrivals, history, refresh_history
 from contrail.plans import source_reports as sr
 from contrail.plans import warehouse_reports as wr
 from contrail.plans.pipeline import pipeline
@@ -355,6 +355,11 @@ def incremental_ticket_sales(spark, extracts):
     return history.frozen_ticket_sales(*_history_inputs(spark, extracts))
 
 
+def fact_flight_performance_daily(spark, extracts):
+    """Flight performance fact as a refresh after every accepted batch appends and freezes it."""
+    return refresh_history.frozen_flight_performance(*_history_inputs(spark, extracts))
+
+
 def frozen_status_drift(spark, extracts):
     """Tickets whose frozen warehouse status differs from their stored status now."""
     frozen = incremental_ticket_sales(spark, extracts)
@@ -381,7 +386,7 @@ def resume_warehouse_refresh(spark, extracts, stop_after: int = 7):
 
 def daily_warehouse_refresh(spark, extracts):
     """Rows each warehouse table gains per accepted batch when refreshed after every batch."""
-    return history.daily_growth(*_history_inputs(spark, extracts))
+    return refresh_history.daily_growth(*_history_inputs(spark, extracts))
 
 
 def batch_rejection_summary(spark, extracts):

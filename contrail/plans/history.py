@@ -192,7 +192,7 @@ def passenger_versions(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFr
 
 # -- incremental_ticket_sales ----------------------------------------------------------
 
-def _overlap(df: DataFrame, lo: str, hi: str, other_lo: str, other_hi: str) -> DataFrame:
+def overlap(df: DataFrame, lo: str, hi: str, other_lo: str, other_hi: str) -> DataFrame:
     """Narrow ``[lo, hi)`` to its overlap with ``[other_lo, other_hi)``; drop empty ones."""
     return (
         df.withColumn(lo, F.greatest(lo, other_lo))
@@ -202,7 +202,7 @@ def _overlap(df: DataFrame, lo: str, hi: str, other_lo: str, other_hi: str) -> D
     )
 
 
-def _available_from(pieces: DataFrame, lo: str, hi: str, first: DataFrame, on: str, first_col: str) -> DataFrame:
+def available_from(pieces: DataFrame, lo: str, hi: str, first: DataFrame, on: str, first_col: str) -> DataFrame:
     """Keep the part of each piece after ``first_col`` (when a parent row appears)."""
     return (
         pieces.join(first, on)
@@ -224,7 +224,7 @@ def dimension_availability(acc: dict[str, DataFrame]) -> dict[str, DataFrame]:
     def resolve(table: str, key: str, parents: list[tuple[str, DataFrame, str]], out: str) -> DataFrame:
         v = versions(acc[table], [key]).select(key, *[c for c, _, _ in parents], FROM, TO)
         for col, first, first_col in parents:
-            v = _available_from(v, FROM, TO, first.withColumnRenamed(first.columns[0], col), col, first_col)
+            v = available_from(v, FROM, TO, first.withColumnRenamed(first.columns[0], col), col, first_col)
         return v.groupBy(key).agg(F.min(FROM).alias(out))
 
     city = resolve("city", "city_code", [("country_code", country, "country_first")], "city_first")
@@ -251,6 +251,21 @@ def dimension_availability(acc: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def available_flights(acc: dict[str, DataFrame]) -> DataFrame:
+    """Flight versions over the part ``[lo, hi)`` in which all their dimension rows exist."""
+    dims = dimension_availability(acc)
+    f = versions(acc["flight"], FLIGHT_KEY).select(
+        *FLIGHT_KEY, "route_code", "airline_code", "tail_number", "status", "delay_minutes",
+        F.col(FROM).alias("lo"), F.col(TO).alias("hi"),
+    )
+    f = available_from(f, "lo", "hi", dims["route"], "route_code", "route_first")
+    f = available_from(
+        f, "lo", "hi", dims["airline"].withColumnRenamed("iata_code", "airline_code"),
+        "airline_code", "airline_first",
+    )
+    return available_from(f, "lo", "hi", dims["aircraft"], "tail_number", "aircraft_first")
+
+
 def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
     """Ticket sales rows as a refresh after every accepted batch appends and freezes them."""
     acc = accepted_rows(raw, verdicts)
@@ -262,23 +277,13 @@ def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataF
         "booking_ref", "passenger_passport", *FLIGHT_KEY, "payment_method", "payment_status",
         F.col(FROM).alias("b_lo"), F.col(TO).alias("b_hi"),
     )
-    f = versions(acc["flight"], FLIGHT_KEY).select(
-        *FLIGHT_KEY, "route_code", "airline_code", "tail_number",
-        F.col(FROM).alias("f_lo"), F.col(TO).alias("f_hi"),
-    )
-    pieces = _overlap(t.join(b, "booking_ref"), "lo", "hi", "b_lo", "b_hi")
-    pieces = _overlap(pieces.join(f, FLIGHT_KEY), "lo", "hi", "f_lo", "f_hi")
+    f = available_flights(acc).select(*FLIGHT_KEY, F.col("lo").alias("f_lo"), F.col("hi").alias("f_hi"))
+    pieces = overlap(t.join(b, "booking_ref"), "lo", "hi", "b_lo", "b_hi")
+    pieces = overlap(pieces.join(f, FLIGHT_KEY), "lo", "hi", "f_lo", "f_hi")
     passenger = first_seen(acc["passenger"], "passport_number", "p_first").withColumnRenamed(
         "passport_number", "passenger_passport"
     )
-    dims = dimension_availability(acc)
-    pieces = _available_from(pieces, "lo", "hi", passenger, "passenger_passport", "p_first")
-    pieces = _available_from(pieces, "lo", "hi", dims["route"], "route_code", "route_first")
-    pieces = _available_from(
-        pieces, "lo", "hi", dims["airline"].withColumnRenamed("iata_code", "airline_code"),
-        "airline_code", "airline_first",
-    )
-    pieces = _available_from(pieces, "lo", "hi", dims["aircraft"], "tail_number", "aircraft_first")
+    pieces = available_from(pieces, "lo", "hi", passenger, "passenger_passport", "p_first")
     first = pieces.groupBy("ticket_number").agg(
         F.min(
             F.struct(
@@ -302,51 +307,6 @@ def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataF
     )
 
 
-def flight_entry(acc: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
-    """(flight key, first batch after which the flight and its dimension rows exist)."""
-    f = versions(acc["flight"], FLIGHT_KEY).select(
-        *FLIGHT_KEY, "route_code", "airline_code", "tail_number", F.col(FROM).alias("lo"), F.col(TO).alias("hi")
-    )
-    f = _available_from(f, "lo", "hi", dims["route"], "route_code", "route_first")
-    f = _available_from(
-        f, "lo", "hi", dims["airline"].withColumnRenamed("iata_code", "airline_code"),
-        "airline_code", "airline_first",
-    )
-    f = _available_from(f, "lo", "hi", dims["aircraft"], "tail_number", "aircraft_first")
-    return f.groupBy(*FLIGHT_KEY).agg(F.min("lo").alias("entered"))
-
-
-def daily_growth(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
-    """Rows each warehouse table gains per accepted batch, refreshing after every batch.
-
-    (extracted_at, table_name, rows_added) for the nine dimensions and the
-    ticket-sales and flight-performance facts; a row is added at the first
-    refresh where it and the rows it references exist, and never changes.
-    """
-    acc = accepted_rows(raw, verdicts)
-    dims = dimension_availability(acc)
-    entries = {
-        "dim_country": dims["country"].select(F.col("country_first").alias("at")),
-        "dim_city": dims["city"].select(F.col("city_first").alias("at")),
-        "dim_airport": dims["airport"].select(F.col("airport_first").alias("at")),
-        "dim_route": dims["route"].select(F.col("route_first").alias("at")),
-        "dim_airline": dims["airline"].select(F.col("airline_first").alias("at")),
-        "dim_aircraft": dims["aircraft"].select(F.col("aircraft_first").alias("at")),
-        "dim_time": acc["flight"].groupBy("scheduled_date").agg(F.min(BATCH).alias("at")).select("at"),
-        "dim_passenger": acc["passenger"].groupBy("passport_number", "email").agg(F.min(BATCH).alias("at")).select("at"),
-        "dim_service": first_seen(acc["service"], "service_code", "at").select("at"),
-        "fact_ticket_sales": frozen_ticket_sales(raw, verdicts).select(F.col("first_loaded_at").alias("at")),
-        "fact_flight_performance": flight_entry(acc, dims).select(F.col("entered").alias("at")),
-    }
-    parts = [
-        df.groupBy(F.col("at").alias(BATCH))
-        .agg(F.count(F.lit(1)).alias("rows_added"))
-        .select(BATCH, F.lit(name).alias("table_name"), "rows_added")
-        for name, df in entries.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def status_drift(frozen: DataFrame, ticket: DataFrame) -> DataFrame:
     """Tickets whose frozen status differs from the stored ticket's status now."""
     return (
@@ -363,7 +323,6 @@ __all__ = [
     "passenger_versions",
     "frozen_ticket_sales",
     "status_drift",
-    "daily_growth",
 ]
 
 

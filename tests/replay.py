@@ -104,6 +104,12 @@ class Replay:
         self.dims: dict[str, set] = {n: set() for n in ("country", "city", "airport", "route", "airline", "aircraft")}
         self.passenger_pairs: dict[tuple, tuple] = {}
         self.frozen: dict[str, tuple] = {}
+        self.dates: set[dt.date] = set()
+        self.services: set[str] = set()
+        self.flights: dict[tuple, tuple] = {}
+        self.bridge: set[tuple] = set()
+        self.service_sales: set[tuple] = set()
+        self.growth: list[tuple] = []
 
     def run(self) -> "Replay":
         for b in sorted(self.by_batch):
@@ -166,7 +172,20 @@ class Replay:
                     self.created_at[k] = b
             self.audit.append((b, t, len(rows), ins, chg, same))
         self.state = merged
+        before = self.warehouse_sizes()
         self.refresh(b)
+        self.growth += [(b, t, n - before[t]) for t, n in self.warehouse_sizes().items()]
+
+    def warehouse_sizes(self) -> dict[str, int]:
+        return {f"dim_{t}": len(rows) for t, rows in self.dims.items()} | {
+            "dim_time": len(self.dates),
+            "dim_passenger": len(self.passenger_pairs),
+            "dim_service": len(self.services),
+            "fact_ticket_sales": len(self.frozen),
+            "fact_flight_performance": len(self.flights),
+            "bridge_ticket_service": len(self.bridge),
+            "fact_ticket_service": len(self.service_sales),
+        }
 
     def refresh(self, b) -> None:
         s, d = self.state, self.dims
@@ -207,3 +226,43 @@ class Replay:
                 t["cabin_class"], t["price"], t["baggage_kg"], t["ticket_status"],
                 bk["payment_method"], bk["payment_status"], b,
             )
+        self.dates |= {k[1] for k in s["flight"]}
+        self.services |= {k[0] for k in s["service"]}
+        # A load that fails stops the refresh.
+        if self.load_flights(b) and self.load_bridge():
+            self.load_service_sales(passports)
+
+    def load_flights(self, b) -> bool:
+        s, d = self.state, self.dims
+        sold = collections.defaultdict(list)
+        for t in s["ticket"].values():
+            bk = s["booking"].get((t["booking_ref"],))
+            if bk is not None and t["ticket_status"] != CANCELLED:
+                sold[bk["flight_number"], bk["scheduled_date"]].append(t["price"])
+        new = {}
+        for k, f in s["flight"].items():
+            known = f["route_code"] in d["route"] and f["airline_code"] in d["airline"] and f["tail_number"] in d["aircraft"]
+            if known and k not in self.flights:
+                prices = sold[k]
+                if len(prices) > 32767 or sum(prices) > LIMIT:
+                    return False
+                new[k] = (
+                    f["route_code"], f["airline_code"], f["tail_number"], f["status"], f["delay_minutes"],
+                    len(prices), sum(prices, Decimal("0.00")), b,
+                )
+        self.flights |= new
+        return True
+
+    def load_bridge(self) -> bool:
+        pending = {k for k in self.state["ticket_service"] if k[1] in self.services} - self.bridge
+        if any(ticket not in self.frozen for ticket, _ in pending):
+            return False
+        self.bridge |= pending
+        return True
+
+    def load_service_sales(self, passports: set[str]) -> None:
+        s = self.state
+        for line in self.bridge - self.service_sales:
+            bk = s["booking"].get((s["ticket"][line[:1]]["booking_ref"],))
+            if bk and (bk["flight_number"], bk["scheduled_date"]) in s["flight"] and bk["passenger_passport"] in passports:
+                self.service_sales.add(line)

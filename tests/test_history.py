@@ -3,7 +3,7 @@
 import pytest
 
 from contrail import jobs
-from compare import norm, rows
+from compare import rows
 from replay import Replay, key_text, read_raw
 
 
@@ -80,14 +80,10 @@ def test_key_text_writes_null_as_empty():
 
 
 def test_daily_warehouse_refresh_growth(spark, folder, replay):
-    got = {(r.table_name, r.extracted_at): r.rows_added for r in jobs.daily_warehouse_refresh(spark, folder).collect()}
-    frozen = {}
-    for v in replay.frozen.values():
-        frozen[norm(v[9])] = frozen.get(norm(v[9]), 0) + 1
-    assert {k[1]: n for k, n in got.items() if k[0] == "fact_ticket_sales"} == frozen
-    totals = {}
-    for (t, _), n in got.items():
-        totals[t] = totals.get(t, 0) + n
-    assert totals.get("dim_passenger", 0) == len(replay.passenger_pairs)
-    for dim in ("route", "airline", "city", "airport", "country"):
-        assert totals.get(f"dim_{dim}", 0) == len(replay.dims[dim])
+    got = rows(jobs.daily_warehouse_refresh(spark, folder).collect())
+    assert got == rows(replay.growth)
+
+
+def test_flight_performance_daily(spark, folder, replay):
+    got = rows(jobs.fact_flight_performance_daily(spark, folder).collect())
+    assert got == rows((k[0], int(k[1].strftime("%Y%m%d"))) + v for k, v in replay.flights.items())

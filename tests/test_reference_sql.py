@@ -37,7 +37,6 @@ PAIRS = {
     "incremental_ticket_sales": R.FROZEN_TICKET_SALES,
     "frozen_status_drift": R.STATUS_DRIFT,
     "rejected_batch_rows": R.QUARANTINE,
-    "daily_warehouse_refresh": R.DAILY_GROWTH,
     "batch_rejection_summary": R.BATCH_REJECTION_SUMMARY,
 }
 PAIRS.update({f"load_{t}": R.STORED_TABLES[t] for t in TABLE_NAMES})
