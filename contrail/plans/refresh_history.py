@@ -30,7 +30,7 @@ from contrail.plans.history import (
 )
 from contrail.plans.source_reports import FLIGHT_KEY
 from contrail.sources.extracts import BATCH
-from contrail.specs import MONEY_LIMIT
+from contrail.specs import CANCELLED, MONEY_LIMIT
 
 MOST_TICKETS = 32767
 LINE_KEY = ["ticket_number", "service_code"]
@@ -64,7 +64,7 @@ def _live_totals(acc: dict[str, DataFrame]) -> DataFrame:
     Changes are summed per flight and batch first, so a window holds at most
     one row per batch however many tickets a flight sells.
     """
-    ticket = versions(acc["ticket"], ["ticket_number"]).where(F.col("ticket_status") != "CANCELLED")
+    ticket = versions(acc["ticket"], ["ticket_number"]).where(F.col("ticket_status") != CANCELLED)
     booking = versions(acc["booking"], ["booking_ref"]).select(
         "booking_ref", *FLIGHT_KEY, F.col(FROM).alias("b_lo"), F.col(TO).alias("b_hi")
     )
