@@ -38,7 +38,7 @@ PARTS = (
     ),
     Part("access", "identifier", r"AKIA[A-Z0-9]{14,}"),
     Part("hex", "digest", r"[0-9a-f]{16,}"),
-    Part("key", "candidate", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", needs=("identifier",)),
+    Part("key", "candidate", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", needs=("identifier",)),
     Part(
         "login",
         "login",

@@ -51,6 +51,13 @@ def test_parts_are_reported_together_only(spark):
     assert [k for k, _ in kinds(spark, f"{server} {identifier} {secret}")] == ["endpoint", "access", "assign"]
 
 
+def test_key_assigned_without_blanks(spark):
+    identifier, key = "AKIA" + "Q7" * 8, "wJalr/XU" * 5
+    settings = f"AWS_ACCESS_KEY_ID={identifier}\nAWS_SECRET_ACCESS_KEY={key}\n"
+    assert kinds(spark, settings) == [("access", identifier), ("key", key)]
+    assert kinds(spark, f"AWS_SECRET_ACCESS_KEY={key}") == []
+
+
 def test_short_values_take_part_in_matching(spark):
     text = "password=token: abcdefghijklmnop " + "AKIAAKIA" + " deadbeef" * 3 + " 0123456789abcdef0"
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
