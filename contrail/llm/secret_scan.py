@@ -25,7 +25,8 @@ class Part:
     pattern: str
     group: int = 0
     least: int = 1
-    needs: tuple[str, ...] = ()  # roles that must be within reach; none: reported always
+    # Groups of roles; one of each must be within reach.  None: reported always.
+    needs: tuple[frozenset[str], ...] = ()
 
 
 PARTS = (
@@ -38,20 +39,25 @@ PARTS = (
     ),
     Part("access", "identifier", r"AKIA[A-Z0-9]{14,}"),
     Part("hex", "digest", r"[0-9a-f]{16,}"),
-    Part("key", "candidate", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", needs=("identifier",)),
+    Part(
+        "key",
+        "candidate",
+        r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+        needs=(frozenset({"identifier"}),),
+    ),
     Part(
         "login",
         "login",
         r"""(?i)\b(user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""",
         group=2,
         least=3,
-        needs=("secret",),
+        needs=(frozenset({"secret"}),),
     ),
     Part(
         "endpoint",
         "endpoint",
         r"""(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\s"'<>]+""",
-        needs=("secret", "identifier"),
+        needs=(frozenset({"secret", "candidate"}), frozenset({"identifier", "login"})),
     ),
 )
 # Characters between parts of one credential, at most.
@@ -110,13 +116,16 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
     reported = parts.filter(F.col("rank").isin([r for r, p in enumerate(PARTS) if not p.needs]))
+    # A candidate completes other parts only once it is linked itself.
+    completing = parts.filter(~F.col("rank").isin(_ranks({"candidate"})))
     for rank, part in enumerate(PARTS):
         if part.needs:
             linked = parts.filter(F.col("rank") == rank)
-            for role in part.needs:
-                others = parts.filter(F.col("rank").isin([r for r, p in enumerate(PARTS) if p.role == role]))
-                linked = _within_reach(linked, others)
+            for roles in part.needs:
+                linked = _within_reach(linked, completing.filter(F.col("rank").isin(_ranks(roles))))
             reported = reported.unionByName(linked)
+            if part.role == "candidate":
+                completing = completing.unionByName(linked)
 
     kind = F.element_at(F.array(*(F.lit(p.kind) for p in PARTS)), F.col("rank") + 1)
     spans = reported.groupBy("row").agg(
@@ -128,6 +137,10 @@ def secret_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
 
 
+def _ranks(roles: set[str] | frozenset[str]) -> list[int]:
+    return [rank for rank, part in enumerate(PARTS) if part.role in roles]
+
+
 def _within_reach(parts: DataFrame, others: DataFrame) -> DataFrame:
     """The parts that have one of the others at most REACH characters away.
 

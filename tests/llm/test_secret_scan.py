@@ -47,8 +47,13 @@ def test_parts_are_reported_together_only(spark):
     assert kinds(spark, f"{identifier} {'far ' * 80}{key}") == [("access", identifier)]
     server, secret = "postgres://db.example.org/app", "password=correcthorsebattery"
     assert kinds(spark, f"login: ann\n{server}") == []
-    assert kinds(spark, f"{server} login: ann {secret}") == [("login", "login: ann"), ("assign", secret)]
+    assert kinds(spark, f"{server} login: ann {secret}") == [
+        ("endpoint", server), ("login", "login: ann"), ("assign", secret)
+    ]
     assert [k for k, _ in kinds(spark, f"{server} {identifier} {secret}")] == ["endpoint", "access", "assign"]
+    assert [k for k, _ in kinds(spark, f"{server} {identifier} {key}")] == ["endpoint", "access", "key"]
+    assert kinds(spark, f"{server} login: ann {key}") == []
+    assert [k for k, _ in kinds(spark, f"{server} {secret}")] == ["assign"]
 
 
 def test_key_assigned_without_blanks(spark):
