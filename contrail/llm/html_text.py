@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INVISIBLE = frozenset(
     "area audio base canvas datalist head iframe link meta noembed noframes noscript object param"
-    " script source style svg template title track video".split()
+    " script source style template title track video".split()
 )
 # Blocks set apart by an empty line, and blocks that only start on a line of their own.
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
@@ -40,8 +40,17 @@ IMPLIED_ENDS = {
     "tfoot": ({"thead", "tbody"}, {"table"}),
     "body": ({"head"}, set()),
 }
-P_BORDERS = frozenset("td th table button caption object".split())
+P_BORDERS = frozenset("td th table button caption object foreignobject".split())
 HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
+# What an svg drawing holds without showing it, and its parts that hold HTML.
+UNDRAWN = frozenset(
+    "clippath defs desc filter lineargradient marker mask metadata pattern radialgradient symbol title".split()
+)
+HTML_IN_SVG = frozenset("desc foreignobject title".split())
+# Start tags that end an open drawing.
+ENDS_SVG = BLOCKS | frozenset(IMPLIED_ENDS) | frozenset(
+    "b big br code em embed i img listing meta nobr ruby s small span strike strong sub sup tt u var".split()
+)
 DEEPEST = 200  # elements nested deeper become siblings, as in browsers
 
 BLANKS = re.compile(r"[ \t\n\r\f]+")
@@ -50,10 +59,12 @@ VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 
 
 class Element:
-    __slots__ = ("attributes", "children", "tag")
+    """``content`` says what it holds: html, svg (shapes without text of their own) or label (text in an svg)."""
+
+    __slots__ = ("attributes", "children", "content", "tag")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
-        self.tag, self.attributes = tag, attributes
+    def __init__(self, tag: str, attributes: dict[str, str | None], content: str = "html"):
+        self.tag, self.attributes, self.content = tag, attributes, content
         self.children: list[Element | str] = []
 
 
@@ -76,24 +87,45 @@ class TreeBuilder(HTMLParser):
             if self.open[place].tag in borders:
                 return
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _end_svg(self) -> None:
+        while self.open[-1].content != "html":
+            self.open.pop()
+
+    def _svg_element(self, tag: str, attributes: dict[str, str | None]) -> Element:
+        parent = self.open[-1]
+        # A switch shows the first of its alternatives.
+        other = parent.tag == "switch" and parent.content == "svg" and parent.children
+        if tag in UNDRAWN or other or attributes.get("display") == "none":
+            attributes["hidden"] = ""
+        if visibility := attributes.get("visibility"):
+            attributes["style"] = f"{attributes.get('style') or ''};visibility:{visibility}"
+        if tag in HTML_IN_SVG:
+            return Element(tag, attributes)
+        return Element(tag, attributes, "label" if tag == "text" or parent.content == "label" else "svg")
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]], closed: bool = False) -> None:
         if tag == "html":
             return
+        if tag in ENDS_SVG:
+            self._end_svg()
         if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
             self.open.pop()
         if tag in BLOCKS:
             self._end({"p"}, P_BORDERS)
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
-        element = Element(tag, dict(attrs))
+        in_svg = tag == "svg" or self.open[-1].content != "html"
+        element = self._svg_element(tag, dict(attrs)) if in_svg else Element(tag, dict(attrs))
         self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID and not (closed and in_svg) and len(self.open) < DEEPEST:
             self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # the slash has no meaning in HTML
+        self.handle_starttag(tag, attrs, closed=True)  # the slash has a meaning in svg only
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "p":
+            self._end_svg()
         if tag == "br":
             self.handle_starttag("br", [])
         else:
@@ -102,7 +134,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
             self.open.pop()
-        self.open[-1].children.append(data)
+        if self.open[-1].content != "svg":
+            self.open[-1].children.append(data)
 
 
 class _Page:
@@ -186,13 +219,15 @@ def _render(element: Element, page: _Page, visible: bool = True, pre: bool = Fal
             _render(child, page, visible)
             page.end_line()
             page.indent, page.marker = outer, ""
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or tag == "foreignobject" or (tag == "text" and child.content == "label"):
             # Lists inside list items follow without an empty line.
             apart = int(tag in SPACED and not (tag in ("ul", "ol") and page.indent))
             page.space(apart)
             _render(child, page, visible, pre)
             page.space(apart)
         else:
+            if tag == "tspan" and {"x", "dy"} <= child.attributes.keys():
+                page.end_line()  # a label of several lines
             _render(child, page, visible, pre)
 
 
