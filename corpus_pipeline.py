@@ -19,8 +19,13 @@ from contrail.llm.work_tables import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any recognisable language: those that hold no letter."""
+    """Drops documents without any recognisable language: those that hold no letter.
+
+    If no document has a label, no language can be learned, and the letters alone decide.
+    """
     model = fit_language_model(docs, vocabulary_pieces(load_tokenizer("piece_bpe_32k.model")))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(detected_language(F.col("text"), model)["lang"] != UNDETERMINED)
 
 

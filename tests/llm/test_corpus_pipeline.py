@@ -24,6 +24,13 @@ def test_stages_over_the_corpus(spark, data_dir, documents):
     assert isinstance(corpus_pipeline.load_tokenizer("byte_bpe_50k.json"), Tokenizer)
 
 
+def test_unlabelled_documents_with_letters_stay(spark, tmp_path):
+    texts = [(1, "Some words"), (2, "слово"), (3, "12 + 3 = 15"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(i, t, None, "a") for i, t in texts], "doc_id bigint, text string, lang string, source string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_stages_with_odd_and_no_rows(spark, odd_documents, no_documents, tmp_path):
     for docs in (odd_documents, no_documents):
         columns = docs.columns
