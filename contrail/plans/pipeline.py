@@ -99,7 +99,7 @@ class SourceStore:
         self.create()
         after = self.watermark()
         if after is not None:
-            self._refuse_late_batches(raw, after)
+            self.refuse_late_batches(raw, after)
         prior = self.tables() if after is not None else None
         fresh = raw if after is None else {t: d.where(F.col(BATCH) > sl.ts_lit(after)) for t, d in raw.items()}
         verdicts = sl.decide_batches(self.spark, raw, prior, after)
@@ -115,7 +115,8 @@ class SourceStore:
         self.store.commit("load", parts)
         return verdicts
 
-    def _refuse_late_batches(self, raw: dict[str, DataFrame], after: str) -> None:
+    def refuse_late_batches(self, raw: dict[str, DataFrame], after: str) -> None:
+        """Raise LateBatches if rows up to ``after`` belong to a batch that was never decided."""
         old = [df.where(F.col(BATCH) <= sl.ts_lit(after)).select(BATCH) for df in raw.values()]
         batches = reduce(DataFrame.unionByName, old).distinct()
         late = batches.join(self.table(VERDICTS), BATCH, "left_anti").select(sl.ts_text(F.col(BATCH))).collect()

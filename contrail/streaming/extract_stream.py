@@ -5,7 +5,8 @@ The stream is one change feed carrying rows of all twelve tables in
 is the source row as JSON.  Each micro-batch is staged (idempotently, keyed
 by its epoch) and then every *complete* extract batch is applied with the
 rules, rejection and upsert of the batch load.  A batch is complete once a
-row of a later batch has been seen, or when the stream ends.
+row of a later batch has been seen, or when the stream ends.  A batch that
+arrives after a later one was decided stops the stream with an error.
 
 Progress lives in the source store's commit log (the last batch decided,
 committed together with the tables), and the stream's own checkpoint tracks
@@ -70,6 +71,9 @@ class ExtractStreamLoader:
         """``foreachBatch`` sink: stage once per epoch, then apply complete batches."""
         label = f"epoch:{epoch_id}"
         if label not in self.staging.labels():
+            after = self.source.watermark()
+            if after is not None:
+                self.source.refuse_late_batches({STAGED: micro}, after)
             path = self.staging.write_part(STAGED, micro.select(*ENVELOPE_SCHEMA.names))
             self.staging.commit(label, {STAGED: (APPEND, path)})
         self.apply_complete(final=False)
@@ -79,6 +83,8 @@ class ExtractStreamLoader:
         env = self.staging.read(STAGED, ENVELOPE_SCHEMA)
         after = self.source.watermark()
         if after is not None:
+            # Another load into the same store may have overtaken staged batches.
+            self.source.refuse_late_batches({STAGED: env}, after)
             env = env.where(F.col(BATCH) > sl.ts_lit(after))
         if not final:
             last = env.agg(sl.ts_text(F.max(BATCH)).alias("m")).collect()[0]["m"]

@@ -2,12 +2,15 @@
 
 from functools import reduce
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from contrail.plans.pipeline import SourceStore
 from contrail.sources.extracts import BATCH, read_extracts, table_path
 from contrail.specs import SPECS, TABLE_NAMES
 from contrail.streaming.extract_stream import run_available, to_envelope
+from builders import batch, passenger, write_raw
 from compare import rows
 
 
@@ -33,3 +36,17 @@ def test_restarted_stream_equals_batch_load(spark, data_dir, tmp_path):
         cols = SPECS[t].stored_names
         assert rows(loader.tables()[t].select(*cols).collect()) == rows(batch.table(t).select(*cols).collect()), t
     assert rows(loader.source.table("_batches").collect()) == rows(batch.table("_batches").collect())
+
+
+def test_late_batch_stops_the_stream(spark, tmp_path):
+    raw, landing = tmp_path / "raw", tmp_path / "landing"
+    raw.mkdir()
+    write_raw(str(raw), {"passenger": [passenger(f"P{d}", f"p{d}@example.org", batch(d)) for d in (1, 2, 3, 4)]})
+    feed = to_envelope(spark.read.parquet(table_path(str(raw), "passenger")), "passenger")
+    root, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    feed.where(F.col(BATCH) != F.lit(batch(2))).write.parquet(str(landing / "a"))
+    loader = run_available(spark, f"{landing}/*", root, ckpt)
+    assert loader.tables()["passenger"].count() == 2  # the last batch may still grow
+    feed.where(F.col(BATCH) == F.lit(batch(2))).write.parquet(str(landing / "b"))
+    with pytest.raises(StreamingQueryException, match="never decided"):
+        run_available(spark, f"{landing}/*", root, ckpt)
