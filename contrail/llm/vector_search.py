@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contrail.llm.work_tables import written
+
 SEGMENTS = (1, 4, 16)
 # Queries sent to the executors at a time: 16 MB at 64 dimensions.
 QUERIES_PER_BLOCK = 1 << 15
@@ -82,8 +84,9 @@ def nearest_vectors(
 
     Components become ``floor(scale * x)`` and the score is the integer inner
     product; equal scores go by the smaller id.  Queries are the rows for which
-    ``is_query`` holds.  They are sent out in blocks of bounded size, and every
-    task keeps only the best rows of its part of the table for each of them.
+    ``is_query`` holds.  They are sent out in blocks of bounded size, one after
+    another, so the driver holds a single block at a time.  Every task keeps only
+    the best rows of its part of the table for each query.
 
     Vectors that are null or hold a null, NaN or infinite component take no
     part; the others must have one length.  A query never meets rows with its
@@ -98,7 +101,10 @@ def nearest_vectors(
     block = F.pmod(F.xxhash64("id"), F.lit(blocks))
     found = reduce(
         DataFrame.unionByName,
-        (_search_block(rows, queries.filter(block == b).toArrow(), k, scale) for b in range(blocks)),
+        (
+            written(_search_block(rows, queries.filter(block == b).toArrow(), k, scale), "nearest-vectors")
+            for b in range(blocks)
+        ),
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.llm import vector_search
 from contrail.llm.queries import nearest_embeddings
 from contrail.llm.vector_search import nearest_vectors, segment_statistics
 
@@ -37,6 +38,22 @@ def test_odd_vectors(spark):
     assert nearest_vectors(vectors.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_blocks_of_queries_are_searched_one_by_one(spark, monkeypatch):
+    steps = []
+
+    def noted(name):
+        step = getattr(vector_search, name)
+        monkeypatch.setattr(vector_search, name, lambda *a: steps.append(name) or step(*a))
+
+    monkeypatch.setattr(vector_search, "QUERIES_PER_BLOCK", 20)
+    noted("_search_block")
+    noted("written")
+    rows = [(i, [float(i % 7), float(i % 5)]) for i in range(60)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+    assert sorted(map(tuple, nearest_vectors(vectors, F.lit(True)).collect())) == brute(rows, 1, 5)
+    assert steps == ["_search_block", "written"] * 3
+
+
 @pytest.mark.parametrize("segments", [1, 4, 16])
 def test_bound_is_never_below_the_product(segments):
     x = np.random.default_rng(1).normal(size=(200, 64))
