@@ -15,12 +15,15 @@ from contrail.llm.mixing import mix_sources
 from contrail.llm.packing import pack_sequences
 from contrail.llm.secret_scan import secret_spans
 from contrail.llm.simhash import near_duplicates
+from contrail.llm.source_divergence import source_divergence
+from contrail.llm.text_classifier import fit_text_classifier, label_probability
 from contrail.llm.token_counts import count_tokens
 from contrail.llm.tokenizer import Tokenizer
 from contrail.llm.vector_search import nearest_vectors
 from contrail.session import new_work_path
 
 CONTEXT = 1024  # tokens a document may have before it counts as long
+GOOD = 0.7  # probability from which a document counts as of good quality
 
 
 def load_tokenizer(name: str) -> Tokenizer:
@@ -117,3 +120,19 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible text of every web page."""
     pages = spark.read.parquet(f"{sf_dir}/pages.parquet")
     return pages.select("page_id", "url", extracted_text(F.col("html")).alias("text"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learned from three quarters of the labelled ones."""
+    docs = _documents(spark, sf_dir)
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~held_out)
+    model = fit_text_classifier(docs.filter(~held_out), labels, label_col="quality")
+    return docs.select(
+        "doc_id", held_out.alias("held_out"), label_probability(F.col("text"), model, 1).alias("score")
+    ).withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return source_divergence(_documents(spark, sf_dir))
