@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from contrail.plans import source_load as sl
 from contrail.session import apply_job_conf, work_dir
 from contrail.sources.extracts import BATCH, read_extracts
-from contrail.sources.store import APPEND, SNAPSHOT, TableStore
-from contrail.specs import SOURCE_TABLES, SPECS, TABLE_NAMES
+from contrail.sources.store import APPEND, BUCKET, SNAPSHOT, TableStore, bucket_of
+from contrail.specs import GROWING_TABLES, SOURCE_TABLES, SPECS, TABLE_NAMES
 
 VERDICTS = "_batches"
 VERDICT_SCHEMA = T.StructType(
@@ -28,16 +28,12 @@ VERDICT_SCHEMA = T.StructType(
 )
 
 
-def changed_tables(raw: dict[str, DataFrame], accepted: DataFrame) -> set[str]:
-    """Names of the tables with at least one row in an accepted batch (one small job)."""
-    acc = F.broadcast(accepted.select(BATCH))
-    names = [
-        df.join(acc, BATCH, "left_semi").limit(1).select(F.lit(t).alias("t")) for t, df in raw.items()
-    ]
-    union = names[0]
-    for n in names[1:]:
-        union = union.unionByName(n)
-    return {r.t for r in union.collect()}
+# Which key holds each value that must be unique, in buckets by value.
+UNIQUE_VALUES = "_unique_values"
+UNIQUE_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType(), False) for c in ("cid", "pk", "value")]
+    + [T.StructField(BATCH, T.TimestampType(), False)]
+)
 
 
 class LateBatches(RuntimeError):
@@ -45,33 +41,44 @@ class LateBatches(RuntimeError):
 
 
 class SourceStore:
-    """The twelve stored source tables plus the verdict of every batch applied."""
+    """The twelve stored source tables plus the verdict of every batch applied.
+
+    Growing tables are kept in buckets by key, and a load rewrites only the
+    buckets that it brings rows for.  Their number is set when the store is
+    created: by default as many as the session has shuffle partitions.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.store = TableStore(spark, root)
+        self._new_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def create(self) -> None:
         """Create the twelve empty typed tables (once)."""
-        if "create" in self.store.labels():
+        if any(label.startswith("create") for label in self.store.labels()):
             return
         schemas = {s.name: sl.stored_schema(s) for s in SOURCE_TABLES}
-        schemas[VERDICTS] = VERDICT_SCHEMA
-        self.store.create_empty("create", schemas)
+        schemas |= {VERDICTS: VERDICT_SCHEMA, UNIQUE_VALUES: UNIQUE_SCHEMA}
+        self.store.create_empty(f"create:{self._new_buckets}", schemas)
+
+    @property
+    def buckets(self) -> int:
+        return next(int(label.split(":")[1]) for label in self.store.labels() if label.startswith("create:"))
 
     def reset(self) -> None:
         """Replace the twelve tables (and the batch verdicts) with empty typed ones.
 
         Nothing is deleted: earlier parts are simply no longer referenced.
         """
+        self.create()
         schemas = {s.name: sl.stored_schema(s) for s in SOURCE_TABLES}
-        schemas[VERDICTS] = VERDICT_SCHEMA
+        schemas |= {VERDICTS: VERDICT_SCHEMA, UNIQUE_VALUES: UNIQUE_SCHEMA}
         self.store.create_empty("reset", schemas)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, buckets: set[int] | None = None) -> DataFrame:
         if name == VERDICTS:
             return self.store.read(VERDICTS, VERDICT_SCHEMA)
-        return self.store.read(name, sl.stored_schema(SPECS[name]))
+        return self.store.read(name, sl.stored_schema(SPECS[name]), buckets)
 
     def tables(self) -> dict[str, DataFrame]:
         return {t: self.table(t) for t in TABLE_NAMES}
@@ -100,21 +107,77 @@ class SourceStore:
         after = self.watermark()
         if after is not None:
             self.refuse_late_batches(raw, after)
-        prior = self.tables() if after is not None else None
-        fresh = raw if after is None else {t: d.where(F.col(BATCH) > sl.ts_lit(after)) for t, d in raw.items()}
-        verdicts = sl.decide_batches(self.spark, raw, prior, after)
+            raw = {t: d.where(F.col(BATCH) > sl.ts_lit(after)) for t, d in raw.items()}
+        verdicts = sl.decide_batches(self.spark, raw, None if after is None else self._held_values(raw))
         if verdicts.count == 0:
             return verdicts
-        accepted = verdicts.batches.where("accepted").select(BATCH)
-        tables = sl.merge_state(fresh, accepted, prior)
-        if prior is not None:
-            touched = changed_tables(fresh, accepted)
-            tables = {t: df for t, df in tables.items() if t in touched}
-        parts = {t: self.store.counted_part(t, df, SNAPSHOT) for t, df in tables.items()}
+        # One row per batch: broadcast to filter the extracts.
+        accepted = F.broadcast(verdicts.batches.where("accepted").select(BATCH))
+        rows = {t: df.join(accepted, BATCH, "left_semi") for t, df in raw.items()}
+        touched = None if after is None else self._touched_buckets(rows)
+
+        parts: dict[str, tuple] = {}
+        for spec in SOURCE_TABLES:
+            name, growing = spec.name, spec.name in GROWING_TABLES
+            if touched is not None and name not in touched:
+                continue
+            prior = None if touched is None else self.table(name, touched[name] if growing else None)
+            merged = sl.merge_table(spec, rows[name], prior, self.buckets if growing else None)
+            write = self.store.bucketed_part if growing else partial(self.store.counted_part, kind=SNAPSHOT)
+            parts[name] = write(name, merged)
+        if index := self._index_part(rows, parts, touched):
+            parts[UNIQUE_VALUES] = index
         parts[VERDICTS] = (APPEND, self.store.write_part(VERDICTS, verdicts.batches), verdicts.count)
         self.store.commit("load", parts)
         return verdicts
 
+    def _touched_buckets(self, rows: dict[str, DataFrame]) -> dict[str, set[int]]:
+        """Buckets that rows fall into, by table; tables without rows are left out (one small job)."""
+        found = [
+            df.select(F.lit(t).alias("t"), bucket_of(list(SPECS[t].key), self.buckets).alias("b")).distinct()
+            for t, df in rows.items()
+        ]
+        touched: dict[str, set[int]] = {}
+        for t, b in reduce(DataFrame.unionByName, found).collect():
+            touched.setdefault(t, set()).add(b)
+        return touched
+
+    def _value_buckets(self, values: DataFrame) -> set[int]:
+        """The buckets of the index that (cid, value) rows fall into."""
+        return {r.b for r in values.select(bucket_of(["cid", "value"], self.buckets).alias("b")).distinct().collect()}
+
+    def _held_values(self, raw: dict[str, DataFrame]) -> DataFrame:
+        """Stored holders of the unique values that new rows bring."""
+        asked = sl.unique_value_versions(raw).select("cid", "value").distinct()
+        held = self.store.read(UNIQUE_VALUES, UNIQUE_SCHEMA, self._value_buckets(asked))
+        return held.join(asked, ["cid", "value"], "left_semi")
+
+    def _index_part(
+        self, rows: dict[str, DataFrame], parts: dict[str, tuple], touched: dict[str, set[int]] | None
+    ) -> tuple | None:
+        """The changed buckets of the index of unique values; None if no such table has new rows."""
+        names = [s.name for s in SOURCE_TABLES if s.unique and s.name in parts]
+        if not names:
+            return None
+        written = {t: self.spark.read.schema(sl.stored_schema(SPECS[t])).parquet(parts[t][1]) for t in names}
+        entries = sl.unique_value_versions({t: df.withColumnRenamed(sl.LOADED_AT, BATCH) for t, df in written.items()})
+        rewritten: set[int] = set()
+        if touched is not None:
+            before = {t: self.table(t, touched[t] if t in GROWING_TABLES else None) for t in names}
+            before = {t: df.withColumnRenamed(sl.LOADED_AT, BATCH) for t, df in before.items()}
+            changed = sl.unique_value_versions({t: rows[t] for t in names}).select("cid", "pk").distinct()
+            changed = changed.checkpoint()
+            entries, gone = (
+                x.join(changed, ["cid", "pk"], "left_semi") for x in (entries, sl.unique_value_versions(before))
+            )
+            rewritten = self._value_buckets(entries.unionByName(gone))
+            kept = self.store.read(UNIQUE_VALUES, UNIQUE_SCHEMA, rewritten).join(changed, ["cid", "pk"], "left_anti")
+            # Untouched entries of the same buckets are written again with the new ones.
+            entries = entries.unionByName(kept)
+        bucket = bucket_of(["cid", "value"], self.buckets)
+        placed = entries.withColumn(BUCKET, bucket).repartition(self.buckets, BUCKET)
+        return self.store.bucketed_part(UNIQUE_VALUES, placed, rewritten)
+
     def refuse_late_batches(self, raw: dict[str, DataFrame], after: str) -> None:
         """Raise LateBatches if rows up to ``after`` belong to a batch that was never decided."""
         old = [df.where(F.col(BATCH) <= sl.ts_lit(after)).select(BATCH) for df in raw.values()]

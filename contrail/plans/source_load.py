@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from contrail.operators import checks
 from contrail.specs import SOURCE_TABLES, TableSpec, spark_type
 from contrail.sources.extracts import BATCH
+from contrail.sources.store import BUCKET, bucket_of
 
 LOADED_AT = "loaded_at"  # batch that last wrote a stored row (kept for bookkeeping)
 FAR_FUTURE = "9999-12-31 00:00:00"
@@ -82,30 +83,20 @@ def unique_constraints() -> list[tuple[TableSpec, list[str]]]:
     ]
 
 
-def unique_value_versions(
-    raw: dict[str, DataFrame], prior: dict[str, DataFrame] | None = None
-) -> DataFrame:
-    """(cid, pk, value, batch) for every unique-constrained value of every row.
-
-    ``prior`` stored tables contribute their current rows as versions at the
-    batch that wrote them.
-    """
-    parts = []
-    for spec, ucols in unique_constraints():
-        cid = f"{spec.name}:{','.join(ucols)}"
-        sources = [raw[spec.name]]
-        if prior is not None:
-            sources.append(prior[spec.name].withColumnRenamed(LOADED_AT, BATCH))
-        for df in sources:
-            parts.append(
-                df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ucols]))
-                .select(
-                    F.lit(cid).alias("cid"),
-                    checks.key_string(list(spec.key)).alias("pk"),
-                    checks.key_string(ucols).alias("value"),
-                    F.col(BATCH),
-                )
-            )
+def unique_value_versions(raw: dict[str, DataFrame]) -> DataFrame:
+    """(cid, pk, value, batch) for every unique-constrained value of every row of the given tables."""
+    parts = [
+        raw[spec.name]
+        .where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ucols]))
+        .select(
+            F.lit(f"{spec.name}:{','.join(ucols)}").alias("cid"),
+            checks.key_string(list(spec.key)).alias("pk"),
+            checks.key_string(ucols).alias("value"),
+            F.col(BATCH),
+        )
+        for spec, ucols in unique_constraints()
+        if spec.name in raw
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
@@ -179,31 +170,21 @@ class Verdicts:
     count: int  # number of batches decided
 
 
-def decide_batches(
-    spark: SparkSession,
-    raw: dict[str, DataFrame],
-    prior: dict[str, DataFrame] | None = None,
-    after=None,
-) -> Verdicts:
-    """Accept or reject every extract batch (after ``after``, if given).
+def decide_batches(spark: SparkSession, raw: dict[str, DataFrame], held: DataFrame | None = None) -> Verdicts:
+    """Accept or reject every extract batch of ``raw``.
+
+    ``held`` has the stored versions of the unique values that ``raw`` brings:
+    only a key that holds one of them can clash with a new row.
 
     Batches are few (one or two a day), so the verdict table and the list of
     clash-rejected batches are bounded by the calendar, not by data volume.
     """
-    if after is not None:
-        raw = {t: df.where(F.col(BATCH) > ts_lit(after)) for t, df in raw.items()}
     candidates = batch_flags(raw).checkpoint(eager=True)
 
     ok = candidates.where(~F.col("broken")).select(BATCH)
-    versions = unique_value_versions(raw, prior)
-    # Only versions of batches that may be accepted take part; prior rows
-    # (already accepted) carry batches at or before ``after``.
-    if after is not None:
-        keep = versions.where(F.col(BATCH) <= ts_lit(after))
-        fresh = versions.where(F.col(BATCH) > ts_lit(after)).join(F.broadcast(ok), BATCH, "left_semi")
-        versions = keep.unionByName(fresh)
-    else:
-        versions = versions.join(F.broadcast(ok), BATCH, "left_semi")
+    versions = unique_value_versions(raw).join(F.broadcast(ok), BATCH, "left_semi")
+    if held is not None:
+        versions = versions.unionByName(held)
     versions = contested_keys_only(versions).checkpoint(eager=True)
 
     rejected: list[str] = []
@@ -237,12 +218,16 @@ def merge_table(
     spec: TableSpec,
     rows: DataFrame,
     prior: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert accepted extract rows into a stored table.
 
     Per key the latest batch wins and replaces every value, nulls included;
     keys are never deleted.  Columns the extract omits are filled on insert
     and kept on update.
+
+    With ``buckets`` the rows carry their bucket and are dealt out by it, so
+    each bucket is merged and written by one task.
     """
     values = spec.value_cols
     cur = typed(rows, spec).withColumn("_first", F.col(BATCH))
@@ -250,7 +235,11 @@ def merge_table(
         p = prior.withColumnRenamed(LOADED_AT, BATCH)
         first = F.col("created_at") if "created_at" in spec.filled_on_insert else F.col(BATCH)
         cur = cur.unionByName(p.select(*spec.names, BATCH, first.alias("_first")))
-    agg = cur.groupBy(*spec.key).agg(
+    by = list(spec.key)
+    if buckets:
+        cur = cur.withColumn(BUCKET, bucket_of(by, buckets)).repartition(buckets, BUCKET)
+        by.insert(0, BUCKET)
+    agg = cur.groupBy(*by).agg(
         F.max(F.struct(F.col(BATCH), *[F.col(v) for v in values])).alias("_latest"),
         F.min("_first").alias("_first"),
     )
@@ -261,25 +250,5 @@ def merge_table(
         else:
             out.append(F.col("_first").cast(dtype).alias(name))
     out.append(F.col(f"_latest.{BATCH}").alias(LOADED_AT))
-    return agg.select(*out).select(*spec.stored_names, LOADED_AT)
-
-
-def merge_state(
-    raw: dict[str, DataFrame],
-    accepted: DataFrame,
-    prior: dict[str, DataFrame] | None = None,
-) -> dict[str, DataFrame]:
-    """The stored tables after applying every accepted batch.
-
-    ``accepted`` has one row per accepted batch; its size is bounded by the
-    number of extract batches, so it is broadcast to filter the extracts.
-    """
-    acc = F.broadcast(accepted.select(BATCH))
-    return {
-        spec.name: merge_table(
-            spec,
-            raw[spec.name].join(acc, BATCH, "left_semi"),
-            None if prior is None else prior[spec.name],
-        )
-        for spec in SOURCE_TABLES
-    }
+    kept = [BUCKET] if buckets else []
+    return agg.select(*kept, *out).select(*kept, *spec.stored_names, LOADED_AT)

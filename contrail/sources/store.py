@@ -8,6 +8,9 @@ are never read.  One commit may cover several tables, so a set of tables
 changes together or not at all.  A table can also be committed empty with
 its schema alone, without writing a part.
 
+A large table can be kept in buckets by its key.  A commit then names only the
+buckets it writes, and the files of all others stay as they are.
+
 Commit records are few (one per load), so the store keeps them on the driver
 and rereads them only after it commits; one writer per store is assumed.
 """
@@ -19,12 +22,16 @@ import json
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SNAPSHOT = "snapshot"  # the part replaces everything committed before
 APPEND = "append"  # the part adds rows to what is committed
 EMPTY = "empty"  # the table is (re)set to no rows; ``path`` holds its schema
+BUCKETS = "buckets"  # the part replaces the buckets it holds
+
+BUCKET = "_bucket"
 
 _COMMIT_SCHEMA = T.StructType(
     [
@@ -35,10 +42,19 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("kind", T.StringType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("row_count", T.LongType(), True),
+        # Rows per bucket that the part holds
+        T.StructField("buckets", T.ArrayType(T.StructType([
+            T.StructField("bucket", T.IntegerType(), False),
+            T.StructField("rows", T.LongType(), False),
+        ])), True),
     ]
 )
 
 
+def bucket_of(columns: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -66,28 +82,37 @@ class TableStore:
     def labels(self) -> set[str]:
         return {r["label"] for r in self.commits()}
 
-    def _live(self, table: str) -> list[dict]:
-        live: list[dict] = []
+    def _live(self, table: str) -> dict[object, tuple[str, int | None]]:
+        """Path and rows of each bucket, or of each part that is not in buckets."""
+        live: dict[object, tuple[str, int | None]] = {}
         for r in self.commits():
             if r["table_name"] != table:
                 continue
             if r["kind"] in (SNAPSHOT, EMPTY):
-                live = [r]
-            else:
-                live.append(r)
+                live = {}
+            if r["kind"] == BUCKETS:
+                for bucket, rows in r["buckets"]:
+                    live.pop(bucket, None)
+                    if rows:
+                        live[bucket] = (f"{r['path']}/{BUCKET}={bucket}", rows)
+            elif r["kind"] != EMPTY:
+                live[r["path"]] = (r["path"], r["row_count"])
         return live
 
-    def parts(self, table: str) -> list[str]:
-        return [r["path"] for r in self._live(table) if r["kind"] != EMPTY]
+    def parts(self, table: str, buckets: set[int] | None = None) -> list[str]:
+        return [path for k, (path, _) in self._live(table).items() if buckets is None or k in buckets]
 
     def row_count(self, table: str) -> int | None:
         """Rows committed, from the commit records (None if a count is unknown)."""
-        counts = [0 if r["kind"] == EMPTY else r["row_count"] for r in self._live(table)]
+        counts = [rows for _, rows in self._live(table).values()]
         return None if any(c is None for c in counts) else sum(counts)
 
     # -- reads and writes ---------------------------------------------------
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        paths = self.parts(table)
+    def read(
+        self, table: str, schema: T.StructType | None = None, buckets: set[int] | None = None
+    ) -> DataFrame:
+        """The committed rows, or only those of some buckets."""
+        paths = self.parts(table, buckets)
         memo = (table, tuple(paths), schema.json() if schema is not None else None)
         if memo not in self._frames:
             self._frames[memo] = self._read(table, paths, schema)
@@ -96,10 +121,10 @@ class TableStore:
     def _read(self, table: str, paths: list[str], schema: T.StructType | None) -> DataFrame:
         if not paths:
             if schema is None:
-                live = self._live(table)
-                if not live:
+                empty = [r["path"] for r in self.commits() if r["table_name"] == table and r["kind"] == EMPTY]
+                if not empty:
                     raise KeyError(f"table {table} has no committed data")
-                schema = T.StructType.fromJson(json.loads(live[-1]["path"]))
+                schema = T.StructType.fromJson(json.loads(empty[-1]))
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
@@ -114,16 +139,15 @@ class TableStore:
     def commit(self, label: str, parts: dict[str, tuple]) -> None:
         """Make written parts visible together.
 
-        ``parts`` maps table -> (kind, path[, row_count]); for ``EMPTY`` the
-        path is the table's schema as JSON.
+        ``parts`` maps table -> (kind, path[, row_count[, rows per bucket]]);
+        for ``EMPTY`` the path is the table's schema as JSON.
         """
         cid = uuid.uuid4().hex
         now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
         rows = []
         for t, entry in parts.items():
-            kind, path = entry[0], entry[1]
-            count = entry[2] if len(entry) > 2 else None
-            rows.append((cid, now, label, t, kind, path, count))
+            kind, path, count, buckets = (*entry, None, None)[:4]
+            rows.append((cid, now, label, t, kind, path, count, buckets))
         (
             self.spark.createDataFrame(rows, _COMMIT_SCHEMA)
             .coalesce(1)
@@ -141,6 +165,20 @@ class TableStore:
         path = self.write_part(table, df)
         return kind, path, self.spark.read.parquet(path).count()
 
+    def bucketed_part(
+        self, table: str, df: DataFrame, replaced: set[int] = frozenset()
+    ) -> tuple[str, str, int, list[tuple[int, int]]]:
+        """Write a part whose rows carry their bucket, one folder per bucket, and count them.
+
+        Buckets of ``replaced`` for which there are no rows become empty.
+        """
+        path = f"{self.root}/{table}/part-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        schema = T.StructType([*df.drop(BUCKET).schema.fields, T.StructField(BUCKET, T.IntegerType())])
+        found = self.spark.read.schema(schema).parquet(path).groupBy(BUCKET).count().collect()
+        counts = dict.fromkeys(replaced, 0) | dict(map(tuple, found))
+        return BUCKETS, path, sum(counts.values()), list(counts.items())
+
     def write_tables(self, label: str, tables: dict[str, DataFrame], kind: str) -> None:
         """Write several tables, then commit them together."""
         parts = {t: self.counted_part(t, df, kind) for t, df in tables.items()}

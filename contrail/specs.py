@@ -358,3 +358,5 @@ SOURCE_TABLES: tuple[TableSpec, ...] = (
 )
 SPECS: dict[str, TableSpec] = {s.name: s for s in SOURCE_TABLES}
 TABLE_NAMES: tuple[str, ...] = tuple(SPECS)
+# Tables that grow with the business; the others are reference data of about fixed size.
+GROWING_TABLES = ("flight", "passenger", "booking", "ticket", "ticket_service")
