@@ -7,6 +7,10 @@ table's keys, references and rules, and only then commits it.  A refresh
 that stops part-way is resumed by running it again: committed tables yield
 no new rows, and an uncommitted part is never read.
 
+Growing tables consider only the rows of their source that changed since their
+last load, and the rows still waiting for a parent, such as a ticket whose
+booking has not come yet.  Those are kept in a table of their own.
+
 Join strategy: all tables are files, so Spark knows their size in bytes and
 broadcasts a dimension only if it is small; larger sides are joined by shuffle.
 """
@@ -23,7 +27,8 @@ from pyspark.sql import types as T
 from contrail.functions.calendar import calendar_columns, date_key
 from contrail.operators.keys import assign_surrogate_keys, max_key
 from contrail.plans.source_reports import FLIGHT_KEY, live_per_flight
-from contrail.sources.store import APPEND, TableStore
+from contrail.plans.source_load import LOADED_AT, ts_lit, ts_text
+from contrail.sources.store import APPEND, EMPTY, SNAPSHOT, TableStore
 from contrail.specs import (
     CABIN_CLASS,
     FLIGHT_STATUS,
@@ -31,6 +36,7 @@ from contrail.specs import (
     PAYMENT_METHOD,
     PAYMENT_STATUS,
     SMALLINT_MAX,
+    SPECS,
     TICKET_STATUS,
     struct,
 )
@@ -111,6 +117,14 @@ class TableLoad:
     nullable: tuple[str, ...] = ()
     # Reference data of fixed size is keyed in one window, growing tables per range partition
     fixed_size: bool = False
+    # Growing tables: the table whose rows become theirs, and how to add the natural key to those
+    rows_of: str | None = None
+    keyed: Callable[[DataFrame, dict[str, DataFrame]], DataFrame] = lambda rows, wh: rows
+
+    @property
+    def waiting(self) -> str:
+        """The stored table of source rows that wait for a parent."""
+        return f"_waiting_{self.name}"
 
 
 def _in(col: str, values: tuple[str, ...], nullable: bool = False) -> str:
@@ -195,11 +209,17 @@ def build_dim_service(src, wh, _):
 # -- fact builders -------------------------------------------------------------
 
 def current_passenger_keys(dim_passenger: DataFrame) -> DataFrame:
-    """(passport_number, passenger_key): the highest current key per passport."""
+    """(passport_number, passenger_key): the highest current key per passport.
+
+    The keys are written before they are joined: Spark can then spread the
+    bookings of a very frequent passenger over several tasks, which it cannot
+    while the other side of the join is still being grouped.
+    """
     return (
         dim_passenger.where("is_current")
         .groupBy("passport_number")
         .agg(F.max("passenger_key").alias("passenger_key"))
+        .checkpoint()
     )
 
 
@@ -216,8 +236,6 @@ def flight_dimension_keys(flight: DataFrame, wh: dict[str, DataFrame]) -> DataFr
 
 
 def build_fact_ticket_sales(src, wh, _):
-    existing = wh["fact_ticket_sales"].select("ticket_number")
-    tickets = src["ticket"].join(existing, "ticket_number", "left_anti")
     flights = flight_dimension_keys(
         src["flight"].select(*FLIGHT_KEY, "route_code", "airline_code", "tail_number"), wh
     ).select(*FLIGHT_KEY, "route_key", "airline_key", "aircraft_key")
@@ -225,7 +243,7 @@ def build_fact_ticket_sales(src, wh, _):
         "booking_ref", "passenger_passport", *FLIGHT_KEY, "payment_method", "payment_status"
     )
     return (
-        tickets.join(bookings, "booking_ref")
+        src["ticket"].join(bookings, "booking_ref")
         .join(flights, FLIGHT_KEY)
         .join(
             current_passenger_keys(wh["dim_passenger"]),
@@ -250,14 +268,14 @@ def build_fact_ticket_sales(src, wh, _):
     )
 
 
+def flights_with_time(flights: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
+    return flights.withColumn("time_id", date_key(F.col("scheduled_date")))
+
+
 def build_fact_flight_performance(src, wh, _):
-    flights = src["flight"].withColumn("time_id", date_key(F.col("scheduled_date")))
-    flights = flights.join(
-        wh["fact_flight_performance"].select("flight_number", "time_id"),
-        ["flight_number", "time_id"],
-        "left_anti",
-    )
-    sold = live_per_flight(src["ticket"], src["booking"])
+    flights = flights_with_time(src["flight"], wh)
+    # Only bookings of these flights, and with them their tickets, are summed.
+    sold = live_per_flight(src["ticket"], src["booking"].join(flights.select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi"))
     return (
         flight_dimension_keys(flights, wh)
         .join(sold, FLIGHT_KEY, "left")
@@ -275,22 +293,22 @@ def build_fact_flight_performance(src, wh, _):
     )
 
 
+def lines_with_service(lines: DataFrame, wh: dict[str, DataFrame]) -> DataFrame:
+    """Service lines with the key of their service, null if it is unknown."""
+    return lines.join(wh["dim_service"].select("service_code", "service_key"), "service_code", "left")
+
+
 def build_bridge_ticket_service(src, wh, _):
-    existing = wh["bridge_ticket_service"].select("ticket_number", "service_key")
-    return (
-        src["ticket_service"]
-        .join(wh["dim_service"].select("service_code", "service_key"), "service_code")
-        .select("ticket_number", "service_key", "quantity", "price_paid")
-        .join(existing, ["ticket_number", "service_key"], "left_anti")
-    )
+    lines = lines_with_service(src["ticket_service"], wh).where("service_key is not null")
+    return lines.select("ticket_number", "service_key", "quantity", "price_paid")
 
 
 def build_fact_ticket_service(src, wh, _):
-    existing = wh["fact_ticket_service"].select("ticket_number", "service_key")
-    lines = wh["bridge_ticket_service"].join(existing, ["ticket_number", "service_key"], "left_anti")
+    lines = wh["bridge_ticket_service"]
     ticket_flight = (
         src["ticket"]
         .select("ticket_number", "booking_ref")
+        .join(lines.select("ticket_number"), "ticket_number", "left_semi")
         .join(src["booking"].select("booking_ref", "passenger_passport", *FLIGHT_KEY), "booking_ref")
         .join(src["flight"].select(*FLIGHT_KEY), FLIGHT_KEY, "left_semi")
         .join(
@@ -346,7 +364,7 @@ LOADS: tuple[TableLoad, ...] = (
     ),
     TableLoad(
         "dim_passenger", ("passport_number", "email"), "passenger_key", build_dim_passenger,
-        references={}, rules={}, nullable=("phone", "valid_to"),
+        references={}, rules={}, nullable=("phone", "valid_to"), rows_of="passenger",
     ),
     TableLoad(
         "dim_service", ("service_code",), "service_key", build_dim_service,
@@ -370,6 +388,7 @@ LOADS: tuple[TableLoad, ...] = (
             "baggage_kg": "baggage_kg < 0",
         },
         nullable=("payment_method",),
+        rows_of="ticket",
     ),
     TableLoad(
         "fact_flight_performance", ("flight_number", "time_id"), "flight_perf_id",
@@ -384,6 +403,8 @@ LOADS: tuple[TableLoad, ...] = (
             "status": _in("status", FLIGHT_STATUS),
             "measures": "delay_minutes < 0 OR tickets_sold < 0 OR total_revenue < 0",
         },
+        rows_of="flight",
+        keyed=flights_with_time,
     ),
     TableLoad(
         "bridge_ticket_service", ("ticket_number", "service_key"), None,
@@ -393,6 +414,8 @@ LOADS: tuple[TableLoad, ...] = (
             "service_key": ("dim_service", "service_key"),
         },
         rules={"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
+        rows_of="ticket_service",
+        keyed=lines_with_service,
     ),
     TableLoad(
         "fact_ticket_service", ("ticket_number", "service_key"), "ticket_service_id",
@@ -404,6 +427,7 @@ LOADS: tuple[TableLoad, ...] = (
             "ticket_number": ("fact_ticket_sales", "ticket_number"),
         },
         rules={"quantity": "quantity <= 0", "price_paid": "price_paid < 0"},
+        rows_of="bridge_ticket_service",
     ),
 )
 
@@ -486,6 +510,15 @@ def check_part(
     return n, problems
 
 
+@dataclass(frozen=True)
+class Pending:
+    """Source rows to load, their number, and up to which change of the source they go."""
+
+    rows: DataFrame
+    count: int
+    upto: str
+
+
 class WarehouseStore:
     """Warehouse tables stored as committed Parquet parts, appended per load."""
 
@@ -495,7 +528,7 @@ class WarehouseStore:
 
     def reset(self) -> None:
         """Replace the thirteen warehouse tables with empty typed ones (nothing is deleted)."""
-        self.store.create_empty("reset", SCHEMAS)
+        self.store.create_empty("reset::", SCHEMAS | {load.waiting: SCHEMAS[load.name] for load in LOADS if load.rows_of})
 
     def table(self, name: str) -> DataFrame:
         return self.store.read(name, SCHEMAS[name])
@@ -517,15 +550,21 @@ class WarehouseStore:
         """
         wh = self.tables()
         existing = wh[load.name]
-        new = load.build(source, wh, refresh_date)
+        nk = list(load.natural_key)
+        pending = self._pending_rows(load, source, wh) if load.rows_of else None
+        if pending:
+            if not pending.count:
+                return 0
+            source = source | {load.rows_of: pending.rows}
+        new = load.build(source, wh | source if load.rows_of in SCHEMAS else wh, refresh_date)
         if load.name == "fact_flight_performance":
             new = guard_measures(new)
-        new = new.join(existing.select(*load.natural_key), list(load.natural_key), "left_anti")
+        if not pending:
+            new = new.join(existing.select(*nk), nk, "left_anti")
         try:
             if load.surrogate is not None:
                 base = 0 if self.store.row_count(load.name) == 0 else max_key(existing, load.surrogate)
-                order = list(load.natural_key)
-                new = assign_surrogate_keys(new, load.surrogate, order, base, one_window=load.fixed_size)
+                new = assign_surrogate_keys(new, load.surrogate, nk, base, one_window=load.fixed_size)
             path = self.store.write_part(load.name, conform(new, SCHEMAS[load.name]))
         except Exception as err:
             if OVERFLOW in str(err):
@@ -533,14 +572,46 @@ class WarehouseStore:
             raise
         part = self.spark.read.schema(SCHEMAS[load.name]).parquet(path)
         n, problems = check_part(load.name, part, load, wh, existing)
-        if n == 0:
-            return 0
-        if problems:
+        if n and problems:
             raise LoadRejected(f"{load.name}: " + "; ".join(problems))
-        if commit:
-            self.store.commit(f"load:{load.name}", {load.name: (APPEND, path, n)})
+        parts: dict[str, tuple] = {load.name: (APPEND, path, n)} if n else {}
+        if pending:
+            without_parent = load.keyed(pending.rows, wh).join(part.select(*nk), nk, "left_anti")
+            waiting = self.store.counted_part(load.waiting, without_parent.select(pending.rows.columns), SNAPSHOT)
+            parts[load.waiting] = waiting if waiting[2] else (EMPTY, pending.rows.schema.json(), 0)
+        if commit and parts:
+            self.store.commit(f"load:{load.name}:{pending.upto if pending else ''}", parts)
         return n
 
+    def _pending_rows(self, load: TableLoad, source: dict[str, DataFrame], wh: dict[str, DataFrame]) -> Pending:
+        """Rows that changed since the table's last load or wait for a parent, and are not in it yet."""
+        marks = [c["label"].split(":", 2)[2] for c in self.store.commits() if c["table_name"] == load.waiting]
+        since = marks[-1] if marks else ""
+        if load.rows_of in SCHEMAS:  # appended part by part
+            parts = self.store.parts(load.rows_of)
+            upto = str(len(parts))
+            rows = wh[load.rows_of]
+            if since:
+                unseen = parts[int(since) :]
+                reader = self.spark.read.schema(SCHEMAS[load.rows_of])
+                rows = reader.parquet(*unseen) if unseen else rows.limit(0)
+        else:
+            rows, upto = source[load.rows_of], None
+            if since:
+                # Rows of the last batch come again; those already loaded drop out below.
+                rows = rows.where(F.col(LOADED_AT) >= ts_lit(since))
+        nk = list(load.natural_key)
+        if since:
+            waiting = self.store.read(load.waiting, rows.schema)
+            key = nk if load.rows_of in SCHEMAS else list(SPECS[load.rows_of].key)
+            rows = rows.unionByName(waiting.join(rows.select(*key), key, "left_anti"))
+        if since or self.store.row_count(load.name):
+            new = load.keyed(rows, wh).join(wh[load.name].select(*nk), nk, "left_anti").select(rows.columns)
+            rows = self.spark.read.schema(rows.schema).parquet(self.store.write_part(f"_pending_{load.name}", new))
+        last = F.lit(None).cast("string") if upto else ts_text(F.max(LOADED_AT))
+        count, latest = rows.agg(F.count(F.lit(1)), last).first()
+        return Pending(rows, count, upto or max(latest or "", since))
+
     def refresh(
         self,
         source: dict[str, DataFrame],

@@ -14,7 +14,7 @@ from contrail.functions.money import exact_mean
 from contrail.operators.keys import assign_surrogate_keys
 from contrail.plans import source_load as sl
 from contrail.plans import warehouse_reports as wr
-from contrail.plans.warehouse import LoadRejected, WarehouseStore
+from contrail.plans.warehouse import LOADS, LoadRejected, WarehouseStore, current_passenger_keys
 from contrail.specs import SPECS, TABLE_NAMES
 
 T0 = dt.datetime(2025, 3, 1, 2, 0)
@@ -179,3 +179,55 @@ def test_reset_empties_tables_and_keys_restart(spark, tmp_path):
     assert wh.table("dim_country").schema == wh.tables()["dim_country"].schema
     wh.refresh(src, "2025-05-03")
     assert [r.country_key for r in wh.table("dim_country").collect()] == [1]
+
+
+def test_late_parents_bring_their_rows_in(spark, tmp_path):
+    """A ticket waits for its booking, a booking's ticket for its flight, a line for its service's ticket."""
+    early = dict(flights=["F1"], passengers=[("P1", "p1@example.test")])
+    tickets = [("T1", "B00001", "10.00", "ISSUED"), ("T2", "B00002", "20.00", "ISSUED")]
+    first = base_source(spark, bookings=[("B00001", "P1", "F2")], tickets=tickets, **early)
+    wh = WarehouseStore(spark, str(tmp_path))
+    added = wh.refresh(first, "2025-05-01")
+    assert added["fact_ticket_sales"] == 0 and added["fact_flight_performance"] == 1
+
+    bookings = [("B00001", "P1", "F2"), ("B00002", "P1", "F1")]
+    later = base_source(spark, bookings=bookings, passengers=early["passengers"], flights=["F1", "F2"])
+    # The source need not send the tickets again.
+    assert wh.refresh(later, "2025-05-02")["fact_ticket_sales"] == 2
+    assert sorted(r.ticket_number for r in wh.table("fact_ticket_sales").collect()) == ["T1", "T2"]
+
+
+def test_a_refresh_without_news_reads_no_tickets(spark, tmp_path):
+    src = base_source(spark, flights=["F1"], passengers=[("P1", "p1@example.test")],
+                      bookings=[("B00001", "P1", "F1")], tickets=[("T1", "B00001", "10.00", "USED")], lines=["T1"])
+    wh = WarehouseStore(spark, str(tmp_path))
+    wh.refresh(src, "2025-05-03")
+    fail = F.when(F.col(sl.LOADED_AT) == F.lit(T0), F.raise_error(F.lit("read"))).otherwise(F.col("booking_ref"))
+    unread = src | {"ticket": src["ticket"].withColumn("booking_ref", fail.cast("string"))}
+    for name in ("fact_flight_performance", "fact_ticket_service"):
+        load = next(x for x in LOADS if x.name == name)
+        assert wh.load_table(load, unread, "2025-05-04") == 0
+
+
+def test_bookings_of_a_very_frequent_passenger_are_split(spark):
+    """Made-up bookings, nearly all of one passenger: the join deals them out to several tasks."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        passport = F.when(F.col("id") % 10 < 9, "P0").otherwise(F.concat(F.lit("P"), F.col("id")))
+        bookings = spark.range(0, 60_000, 1, 8).select(passport.alias("passport_number"), F.sha2(F.col("id").cast("string"), 256))
+        keys = spark.range(60_000).selectExpr("concat('P', id) passport_number", "id passenger_key", "true is_current")
+        joined = bookings.join(current_passenger_keys(keys), "passport_number")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
