@@ -29,6 +29,8 @@ class Part:
     needs: tuple[frozenset[str], ...] = ()
 
 
+SERVER = r"(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://"
+
 PARTS = (
     Part(
         "assign",
@@ -48,7 +50,7 @@ PARTS = (
     Part(
         "login",
         "login",
-        r"""(?i)\b(user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""",
+        r"""(?i)(?<![A-Za-z0-9])(user(?:name)?|login|client_?id|account)["']?\x20*[:=]\x20*["']?([A-Za-z0-9._@-]+)""",
         group=2,
         least=3,
         needs=(frozenset({"secret"}),),
@@ -56,9 +58,11 @@ PARTS = (
     Part(
         "endpoint",
         "endpoint",
-        r"""(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\s"'<>]+""",
+        SERVER + r"""[^\s"'<>]+""",
         needs=(frozenset({"secret", "candidate"}), frozenset({"identifier", "login"})),
     ),
+    # An address that holds its login and password is complete by itself.
+    Part("address", "address", SERVER + r"""[^\s"'<>/:@]*:[^\s"'<>/@]+@[^\s"'<>]+"""),
 )
 # Characters between parts of one credential, at most.
 REACH = 200

@@ -31,18 +31,11 @@ def frequent_keys(keys: DataFrame, column: str) -> DataFrame:
 
     ``parts`` says over how many pieces to spread the key's rows.  With P
     partitions at most 4P keys can hold more than a quarter of a fair share,
-    so the list stays small.  Counts come from a mergeable sketch: an error in
-    them can only unbalance partitions, never change a result.
+    so the list stays small.  Counting is spread over all shuffle partitions.
     """
-    width = shuffle_width(keys)
-    most = min(4 * width, 100_000)
-    total, top = keys.agg(
-        F.count(F.lit(1)), F.expr(f"approx_top_k({column}, {most}, {min(10 * most, 1_000_000)})")
-    ).first()
-    share = max(1, total // (4 * width))
-    found = [(x["item"], -(-x["count"] // share)) for x in top or [] if x["count"] > share]
-    kind = keys.schema[column].dataType.simpleString()
-    return keys.sparkSession.createDataFrame(found, f"item {kind}, parts bigint")
+    share = max(1, keys.count() // (4 * shuffle_width(keys)))
+    counts = keys.groupBy(F.col(column).alias("item")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > share)
+    return written(counts.select("item", F.ceil(F.col("n") / share).alias("parts")), "frequent-keys")
 
 
 def totals_before(totals: DataFrame, groups: list[str], slot: str, amount: str) -> DataFrame:

@@ -63,6 +63,16 @@ def test_key_assigned_without_blanks(spark):
     assert kinds(spark, f"AWS_SECRET_ACCESS_KEY={key}") == []
 
 
+def test_settings_file(spark):
+    """Made-up settings: a login and a password by name, and an address with both inside."""
+    login, secret, server = "USER=app", "PASSWORD=correcthorsebattery", "postgres://db.example.org/app"
+    assert kinds(spark, f"DB_{login}\nDB_{secret}\nDATABASE_URL={server}\n") == [
+        ("login", login), ("assign", secret), ("endpoint", server)
+    ]
+    whole = "postgres://ann:tr0ub4dor@db.example.org/app"
+    assert kinds(spark, f"see {whole} and https://example.org:8080/ann") == [("address", whole)]
+
+
 def test_short_values_take_part_in_matching(spark):
     text = "password=token: abcdefghijklmnop " + "AKIAAKIA" + " deadbeef" * 3 + " 0123456789abcdef0"
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
