@@ -84,6 +84,8 @@ def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
     own rows.
     """
     rej = rejected_rows(raw, verdicts)
+    # Rows of rejected batches are few; those with unique values are used several times below.
+    rej |= {s.name: rej[s.name].checkpoint() for s in SOURCE_TABLES if s.unique}
     acc_versions = sl.unique_value_versions(accepted_rows(raw, verdicts))
     # Only values some rejected row also holds can be shared with it; keep the
     # whole history of the accepted keys that hold such a value.
@@ -94,13 +96,9 @@ def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
     for spec in SOURCE_TABLES:
         key = list(spec.key)
         rows = rej[spec.name]
-        dup = (
-            rows.groupBy(BATCH, *key)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1)
-            .select(BATCH, *key, F.lit(True).alias("_repeated"))
-        )
-        rows = rows.join(dup, [BATCH, *key], "left")
+        same_key = F.count(F.lit(1)).over(Window.partitionBy(BATCH, *key))
+        known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        rows = rows.withColumn("_repeated", (same_key > 1) & known)
         shared_flags: list[Column] = []
         for i, (uspec, ucols) in enumerate(sl.unique_constraints()):
             if uspec.name != spec.name:
@@ -124,7 +122,8 @@ def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
             open_runs = runs.where(F.col("cid") == F.lit(cid)).select(
                 F.col("pk").alias("other"), "value", "start", "end"
             )
-            batch_keys = cand.select(BATCH, F.col("pk").alias("other")).distinct()
+            # A key that the batch sends gives up its stored value, also for none at all.
+            batch_keys = rows.select(BATCH, checks.key_string(key).alias("other")).distinct()
             vs_state = (
                 cand.join(open_runs, "value")
                 .where(
@@ -144,7 +143,7 @@ def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
                 "left",
             ).drop("_pk", "_val")
             shared_flags.append(F.coalesce(F.col(flag), F.lit(False)))
-        extra = [F.when(F.coalesce(F.col("_repeated"), F.lit(False)), F.lit(checks.REPEATED_KEY))]
+        extra = [F.when(F.col("_repeated"), F.lit(checks.REPEATED_KEY))]
         if shared_flags:
             extra.append(
                 F.when(reduce(lambda a, b: a | b, shared_flags), F.lit(checks.SHARED_UNIQUE))

@@ -575,7 +575,9 @@ class WarehouseStore:
         if n and problems:
             raise LoadRejected(f"{load.name}: " + "; ".join(problems))
         parts: dict[str, tuple] = {load.name: (APPEND, path, n)} if n else {}
-        if pending:
+        if pending and n == pending.count:
+            parts[load.waiting] = (EMPTY, pending.rows.schema.json(), 0)
+        elif pending:
             without_parent = load.keyed(pending.rows, wh).join(part.select(*nk), nk, "left_anti")
             waiting = self.store.counted_part(load.waiting, without_parent.select(pending.rows.columns), SNAPSHOT)
             parts[load.waiting] = waiting if waiting[2] else (EMPTY, pending.rows.schema.json(), 0)

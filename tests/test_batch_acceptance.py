@@ -44,6 +44,18 @@ def test_clash_fixpoint_matches_replay(spark, tmp_path, seed):
     assert rows(jobs.rejected_batch_rows(spark, folder).collect()) == rows(replay.quarantine)
 
 
+def test_a_key_that_gives_up_its_email_no_longer_holds_it(spark, tmp_path):
+    # The second batch is rejected for P1's missing (made-up) email only: P2 may take the one P1 had.
+    rows_in = [
+        passenger("P1", "a@example.test", batch(0)),
+        passenger("P1", None, batch(1)),
+        passenger("P2", "a@example.test", batch(1)),
+    ]
+    folder = write_raw(str(tmp_path), {"passenger": rows_in})
+    broken = [(r.row_key, r.rules) for r in jobs.rejected_batch_rows(spark, folder).collect()]
+    assert broken == [("P1", "not_null")]
+
+
 def test_email_swap_in_one_batch_is_accepted(spark, tmp_path):
     # Two passengers exchange their (made-up) emails in one batch: after the
     # merge every email has one holder, so the batch is accepted.
