@@ -6,9 +6,11 @@ out.  Invisible elements are skipped; blocks, lists and tables keep their shape.
 
 from __future__ import annotations
 
+import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import Column
@@ -51,8 +53,21 @@ HTML_IN_SVG = frozenset("desc foreignobject title".split())
 ENDS_SVG = BLOCKS | frozenset(IMPLIED_ENDS) | frozenset(
     "b big br code em embed i img listing meta nobr ruby s small span strike strong sub sup tt u var".split()
 )
-DEEPEST = 200  # elements nested deeper become siblings, as in browsers
-
+DEEPEST = 200  # elements nested deeper are shown beside each other, as in browsers
+WIDEST_COLUMN = 80  # longer cells move the rest of their line
+MOST_COLUMNS = 1000  # that one cell may span, as in browsers
+
+# Elements whose content is not markup, up to their end tag; only the text of the last is shown.
+RAW = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])", re.I)
+    for tag in ("iframe", "noembed", "noframes", "script", "style", "title", "textarea")
+}
+TAG = re.compile(
+    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"'=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+|["'])*+)>"""
+)
+ATTRIBUTE = re.compile(r"""([^\s=/"'][^\s=/]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+LEADING_ZEROS = re.compile(r"&#([xX]?)0++(?=[0-9a-fA-F])")
+NO_CHARACTER = re.compile(r"&#(?:[xX][0-9a-fA-F]{7,}|[0-9]{8,});?")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
@@ -61,35 +76,98 @@ VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 class Element:
     """``content`` says what it holds: html, svg (shapes without text of their own) or label (text in an svg)."""
 
-    __slots__ = ("attributes", "children", "content", "tag")
+    __slots__ = ("attributes", "beside", "children", "content", "tag")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], content: str = "html"):
         self.tag, self.attributes, self.content = tag, attributes, content
         self.children: list[Element | str] = []
+        self.beside = self.children  # where elements below that set their visibility go, see _place_deep
 
 
-class TreeBuilder(HTMLParser):
-    """Builds the tree of a page; misplaced end tags are ignored."""
+def _unescaped(text: str) -> str:
+    if "&" not in text:
+        return text
+    return html.unescape(NO_CHARACTER.sub("\ufffd", LEADING_ZEROS.sub(r"&#\1", text)))
 
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+
+class TreeBuilder:
+    """Builds the tree of a page; misplaced end tags are ignored.
+
+    The page is read once from start to end: what never ends, such as a comment
+    or a tag, takes the rest of the page with it.
+    """
+
+    def __init__(self, page: str) -> None:
         self.root = Element("html", {})
         self.open = [self.root]
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i)
+        self.places: dict[str, list[int]] = defaultdict(list)  # of open elements in ``open``, by tag
+        self._read(page)
+
+    def _read(self, page: str) -> None:
+        place = text_from = 0
+        while (place := page.find("<", place)) >= 0:
+            following = page[place + 1 : place + 2]
+            if following in ("!", "?") or (following == "/" and page[place + 2 : place + 3] not in ("", " ")):
+                tag = TAG.match(page, place) if following == "/" else None
+            elif following.isascii() and following.isalpha():
+                tag = TAG.match(page, place)
+            else:
+                place += 1
+                continue
+            self._text(page[text_from:place])
+            if tag:
+                place = text_from = self._tag(page, tag)
+                continue
+            # A comment, or a tag that never ends.
+            ends = "-->" if page.startswith("<!--", place) else ">"
+            end = page.find(ends, place + 2)
+            if end < 0:
+                return
+            place = text_from = end + len(ends)
+        self._text(page[text_from:])
+
+    def _tag(self, page: str, tag: re.Match) -> int:
+        """Handles a tag and returns where to read on."""
+        name = tag[2].lower()
+        if tag[1]:
+            self.handle_endtag(name)
+            return tag.end()
+        closed = tag[3].endswith("/")
+        in_svg = self.open[-1].content != "html"
+        if name in RAW and not (closed and in_svg):
+            end = RAW[name].search(page, tag.end())
+            stop = end.start() if end else len(page)
+            if name == "textarea":
+                self.handle_starttag(name, self._attributes(tag[3]))
+                self._text(page[tag.end() : stop])
+            return stop
+        self.handle_starttag(name, self._attributes(tag[3]), closed)
+        return tag.end()
+
+    @staticmethod
+    def _attributes(text: str) -> dict[str, str | None]:
+        found: dict[str, str | None] = {}
+        for name, double, single, plain in ATTRIBUTE.findall(text):
+            found.setdefault(name.lower(), _unescaped(double or single or plain))
+        return found
+
+    def _push(self, element: Element) -> None:
+        self.places[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _close(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def _end(self, tags: set[str], borders: frozenset[str] | set[str]) -> None:
-        for place in range(len(self.open) - 1, 0, -1):
-            if self.open[place].tag in tags:
-                del self.open[place:]
-                return
-            if self.open[place].tag in borders:
-                return
+        """Closes the last open element with one of the tags, unless a border was opened after it."""
+        last, border = (max((self.places[t][-1] for t in x if self.places[t]), default=0) for x in (tags, borders))
+        if last > border or (last and last == border):
+            self._close(last)
 
     def _end_svg(self) -> None:
         while self.open[-1].content != "html":
-            self.open.pop()
+            self._close(len(self.open) - 1)
 
     def _svg_element(self, tag: str, attributes: dict[str, str | None]) -> Element:
         parent = self.open[-1]
@@ -103,39 +181,61 @@ class TreeBuilder(HTMLParser):
             return Element(tag, attributes)
         return Element(tag, attributes, "label" if tag == "text" or parent.content == "label" else "svg")
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]], closed: bool = False) -> None:
+    def _place_deep(self, element: Element) -> None:
+        """Shows the content of a deeply nested element in the list of the element around it.
+
+        Hidden elements keep their content to themselves; those that set their
+        visibility stand beside the others.
+        """
+        outer = self.open[-1]
+        if not _is_shown(element):
+            return
+        if VISIBILITY.search(element.attributes.get("style") or ""):
+            outer.beside.append(element)
+        else:
+            if element.tag in BLOCKS:
+                outer.children.append(Element("div", {}))  # ends the line
+            element.children = outer.children
+        element.beside = outer.beside
+
+    def handle_starttag(self, tag: str, attributes: dict[str, str | None], closed: bool = False) -> None:
         if tag == "html":
             return
         if tag in ENDS_SVG:
             self._end_svg()
         if self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
-            self.open.pop()
+            self._close(len(self.open) - 1)
         if tag in BLOCKS:
             self._end({"p"}, P_BORDERS)
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
         in_svg = tag == "svg" or self.open[-1].content != "html"
-        element = self._svg_element(tag, dict(attrs)) if in_svg else Element(tag, dict(attrs))
-        self.open[-1].children.append(element)
-        if tag not in VOID and not (closed and in_svg) and len(self.open) < DEEPEST:
-            self.open.append(element)
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs, closed=True)  # the slash has a meaning in svg only
+        element = self._svg_element(tag, attributes) if in_svg else Element(tag, attributes)
+        if len(self.open) < DEEPEST:
+            self.open[-1].children.append(element)
+        else:
+            self._place_deep(element)
+        if tag not in VOID and not (closed and in_svg):  # the slash has a meaning in svg only
+            self._push(element)
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "p":
             self._end_svg()
         if tag == "br":
-            self.handle_starttag("br", [])
-        else:
-            self._end({tag}, {"table"} if tag != "table" else set())
+            self.handle_starttag("br", {})
+            return
+        deep = len(self.open) > DEEPEST and tag in BLOCKS
+        self._end({tag}, {"table"} if tag != "table" else set())
+        if deep:
+            self.open[-1].children.append(Element("div", {}))
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
+        if not data:
+            return
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._close(len(self.open) - 1)
         if self.open[-1].content != "svg":
-            self.open[-1].children.append(data)
+            self.open[-1].children.append(_unescaped(data))
 
 
 class _Page:
@@ -231,9 +331,19 @@ def _render(element: Element, page: _Page, visible: bool = True, pre: bool = Fal
             _render(child, page, visible, pre)
 
 
+def _span(cell: Element, attribute: str, most: int) -> int:
+    digits = re.match(r"\s*+0*+([0-9]{0,6})", cell.attributes.get(attribute) or "")[1]
+    return min(max(1, int(digits or 1)), most)
+
+
 def _render_table(table: Element, page: _Page, visible: bool) -> None:
-    """Rows as lines, with cells padded to the width of their column."""
-    rows: list[list[str]] = []
+    """Rows as lines, with cells padded to the width of their column.
+
+    A cell of several lines makes its row as high.  A cell that spans rows or
+    columns stands in the first of them.
+    """
+    rows: list[dict[int, list[str]]] = []
+    taken: dict[int, int] = {}  # by column, up to which row a cell above reaches
     waiting = list(reversed(table.children))
     while waiting:
         part = waiting.pop()
@@ -245,15 +355,22 @@ def _render_table(table: Element, page: _Page, visible: bool) -> None:
         elif part.tag in ("thead", "tbody", "tfoot"):
             waiting += reversed(part.children)
         elif part.tag == "tr":
-            cells = []
+            cells: dict[int, list[str]] = {}
+            column = 0
             for cell in part.children:
                 if isinstance(cell, Element) and _is_shown(cell):
                     inner = _Page()
                     _render(cell, inner, visible)
                     inner.end_line()
-                    span = cell.attributes.get("colspan") or ""
-                    cells += [" ".join(filter(None, map(str.strip, inner.lines)))]
-                    cells += [""] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)
+                    while taken.get(column, 0) > len(rows):
+                        column += 1
+                    if inner.lines:
+                        cells[column] = inner.lines
+                    below = len(rows) + _span(cell, "rowspan", 65534)
+                    width = _span(cell, "colspan", MOST_COLUMNS)
+                    if below > len(rows) + 1:
+                        taken |= dict.fromkeys(range(column, column + width), below)
+                    column += width
                 elif isinstance(cell, str) and visible:
                     page.text(cell)
             rows.append(cells)
@@ -261,32 +378,41 @@ def _render_table(table: Element, page: _Page, visible: bool) -> None:
             _render(part, page, visible)
             page.end_line()
     page.end_line()
-    widths = [0] * max(map(len, rows), default=0)
-    for row in rows:
-        for k, cell in enumerate(row):
-            widths[k] = max(widths[k], len(cell))
-    for row in rows:
-        page.line.append("  ".join(cell.ljust(width) for cell, width in zip(row, widths)))
-        page.end_line()
-
-
-def visible_text(html: str | None) -> str:
-    """All visible text of a page; empty for a null or empty one."""
-    builder = TreeBuilder()
-    builder.feed(html or "")
-    builder.close()
+    widths: dict[int, int] = defaultdict(int)
+    for cells in rows:
+        for column, lines in cells.items():
+            widths[column] = max(widths[column], *(len(x) if len(x) <= WIDEST_COLUMN else 0 for x in lines))
+    # Columns without text take no room.  A sparse table is not padded: it would be mostly blanks.
+    places = {column: k for k, column in enumerate(sorted(widths))}
+    text = sum(len(line) for cells in rows for lines in cells.values() for line in lines)
+    padded = len(rows) * (sum(widths.values()) + 2 * len(widths)) <= 20 * text + 2000
+    for cells in rows:
+        columns = list(places) if padded else list(cells)
+        for parts in zip_longest(*(cells.get(c, []) for c in columns[: 1 + max(map(columns.index, cells), default=-1)])):
+            aligned = ((x or "").ljust(widths[c] if padded else 0) for c, x in zip(columns, parts))
+            page.line.append("  ".join(aligned))
+            page.end_line(keep_empty=True)
+
+
+def visible_text(markup: str | None) -> str:
+    """All visible text of a page; empty for a null or empty one.
+
+    Any text is a page: broken markup is read as browsers do, in time that grows
+    with its length, and numbers too large for a character or a table are cut
+    to what HTML allows.
+    """
     page = _Page()
-    _render(builder.root, page)
+    _render(TreeBuilder(markup or "").root, page)
     page.end_line()
     return "\n".join(page.lines).strip("\n")
 
 
-def extracted_text(html: Column) -> Column:
-    """The visible text of every page, see ``visible_text``."""
+def extracted_text(markup: Column) -> Column:
+    """The visible text of every page, see ``visible_text``; one row per page, repeated ones too."""
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
             yield batch.map(visible_text)
 
-    return extract(html)
+    return extract(markup)
