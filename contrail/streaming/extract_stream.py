@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.plans import source_load as sl
-from contrail.plans.pipeline import SourceStore
+from contrail.plans.pipeline import LateBatches, SourceStore
 from contrail.sources.extracts import BATCH, trim_codes
 from contrail.sources.external import declared_schema
-from contrail.sources.store import APPEND, TableStore
+from contrail.sources.store import APPEND, SNAPSHOT, TableStore
 from contrail.specs import SPECS, TABLE_NAMES
 
 ENVELOPE_SCHEMA = T.StructType(
@@ -60,27 +60,39 @@ def from_envelope(env: DataFrame, table: str) -> DataFrame:
 
 
 class ExtractStreamLoader:
-    """Stages change-feed micro-batches and applies completed extract batches."""
+    """Stages change-feed micro-batches and applies completed extract batches.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``checkpoint`` is the stream's checkpoint folder.  It holds the stream's id,
+    which tells its micro-batches from those of another stream into the same store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, checkpoint: str):
         self.spark = spark
         self.source = SourceStore(spark, f"{root}/source")
         self.staging = TableStore(spark, f"{root}/staging")
+        self._metadata = f"{checkpoint}/metadata"
 
     def stage(self, micro: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` sink: stage once per epoch, then apply complete batches."""
-        label = f"epoch:{epoch_id}"
+        """``foreachBatch`` sink: stage once per epoch, then apply complete batches.
+
+        A row of a batch that is already decided comes too late to count, so it
+        stops the stream.
+        """
+        stream = self.spark.read.json(self._metadata).first()["id"]
+        label = f"epoch:{stream}:{epoch_id}"
         if label not in self.staging.labels():
             after = self.source.watermark()
             if after is not None:
-                self.source.refuse_late_batches({STAGED: micro}, after)
+                late = micro.where(F.col(BATCH) <= sl.ts_lit(after)).select(sl.ts_text(F.col(BATCH))).first()
+                if late:
+                    raise LateBatches(f"rows of {late[0]} arrived after {after} was decided")
             path = self.staging.write_part(STAGED, micro.select(*ENVELOPE_SCHEMA.names))
             self.staging.commit(label, {STAGED: (APPEND, path)})
         self.apply_complete(final=False)
 
     def apply_complete(self, final: bool) -> sl.Verdicts | None:
         """Apply staged batches that are complete (all of them when ``final``)."""
-        env = self.staging.read(STAGED, ENVELOPE_SCHEMA)
+        staged = env = self.staging.read(STAGED, ENVELOPE_SCHEMA)
         after = self.source.watermark()
         if after is not None:
             # Another load into the same store may have overtaken staged batches.
@@ -91,8 +103,12 @@ class ExtractStreamLoader:
             if last is None:
                 return None
             env = env.where(F.col(BATCH) < sl.ts_lit(last))
-        raw = {t: from_envelope(env, t) for t in TABLE_NAMES}
-        return self.source.apply(raw)
+        verdicts = self.source.apply({t: from_envelope(env, t) for t in TABLE_NAMES})
+        if verdicts and verdicts.count:
+            # What is applied need not be read again.
+            rest = staged.where(F.col(BATCH) > sl.ts_lit(self.source.watermark()))
+            self.staging.commit("applied", {STAGED: (SNAPSHOT, self.staging.write_part(STAGED, rest))})
+        return verdicts
 
     def tables(self) -> dict[str, DataFrame]:
         return self.source.tables()
@@ -118,7 +134,7 @@ def run_available(
     files_per_trigger: int | None = None,
 ) -> ExtractStreamLoader:
     """Process every file landed so far, then stop (the stream can be restarted later)."""
-    loader = ExtractStreamLoader(spark, root)
+    loader = ExtractStreamLoader(spark, root, checkpoint)
     query = (
         change_feed(spark, landing, files_per_trigger)
         .writeStream.foreachBatch(loader.stage)

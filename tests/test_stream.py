@@ -38,15 +38,37 @@ def test_restarted_stream_equals_batch_load(spark, data_dir, tmp_path):
     assert rows(loader.source.table("_batches").collect()) == rows(batch.table("_batches").collect())
 
 
-def test_late_batch_stops_the_stream(spark, tmp_path):
-    raw, landing = tmp_path / "raw", tmp_path / "landing"
-    raw.mkdir()
-    write_raw(str(raw), {"passenger": [passenger(f"P{d}", f"p{d}@example.org", batch(d)) for d in (1, 2, 3, 4)]})
-    feed = to_envelope(spark.read.parquet(table_path(str(raw), "passenger")), "passenger")
-    root, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    feed.where(F.col(BATCH) != F.lit(batch(2))).write.parquet(str(landing / "a"))
-    loader = run_available(spark, f"{landing}/*", root, ckpt)
+@pytest.fixture
+def feed(spark, tmp_path):
+    """A change feed of made-up passengers, one per batch, and how to land parts of it."""
+    (tmp_path / "raw").mkdir()
+    write_raw(str(tmp_path / "raw"), {"passenger": [passenger(f"P{d}", f"p{d}@example.org", batch(d)) for d in range(1, 6)]})
+    rows = to_envelope(spark.read.parquet(table_path(str(tmp_path / "raw"), "passenger")), "passenger")
+
+    def land(name, *days):
+        rows.where(F.col(BATCH).isin(*map(batch, days))).write.parquet(str(tmp_path / "landing" / name))
+
+    return land
+
+
+@pytest.mark.parametrize("day", [1, 2], ids=["of a decided batch", "of a batch never seen"])
+def test_late_rows_stop_the_stream(spark, tmp_path, feed, day):
+    args = f"{tmp_path}/landing/*", str(tmp_path / "store"), str(tmp_path / "ckpt")
+    feed("a", 1, 3, 4)
+    loader = run_available(spark, *args)
     assert loader.tables()["passenger"].count() == 2  # the last batch may still grow
-    feed.where(F.col(BATCH) == F.lit(batch(2))).write.parquet(str(landing / "b"))
-    with pytest.raises(StreamingQueryException, match="never decided"):
-        run_available(spark, f"{landing}/*", root, ckpt)
+    feed("b", day)
+    with pytest.raises(StreamingQueryException, match="arrived after"):
+        run_available(spark, *args)
+
+
+def test_new_stream_into_an_old_store(spark, tmp_path, feed):
+    feed("a", 1, 2)
+    run_available(spark, f"{tmp_path}/landing/a", str(tmp_path / "store"), str(tmp_path / "ckpt1"))
+    feed("b", 3, 4, 5)
+    loader = run_available(spark, f"{tmp_path}/landing/b", str(tmp_path / "store"), str(tmp_path / "ckpt2"))
+    assert loader.tables()["passenger"].count() == 4
+    # Only the batch that may still grow is read again.
+    assert loader.staging.read("envelope").count() == 1
+    loader.apply_complete(final=True)
+    assert loader.tables()["passenger"].count() == 5
