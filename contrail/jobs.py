@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from contrail.operators import checks
 from contrail.plans import arrivals, history, refresh_history
 from contrail.plans import source_reports as sr
+from contrail.plans import warehouse_drift as drift
 from contrail.plans import warehouse_reports as wr
 from contrail.plans.pipeline import pipeline
 from contrail.plans.warehouse import LOADS, SCHEMAS, WarehouseStore
@@ -384,6 +385,12 @@ def resume_warehouse_refresh(spark, extracts, stop_after: int = 7):
     return wh.row_counts()
 
 
+def warehouse_drift(spark, extracts):
+    """Per warehouse column, rows in which a daily refreshed warehouse differs from one built now."""
+    daily = refresh_history.frozen_warehouse(*_history_inputs(spark, extracts))
+    return drift.warehouse_drift(daily, drift.by_natural_keys(pipeline(spark, extracts).warehouse.tables()))
+
+
 def daily_warehouse_refresh(spark, extracts):
     """Rows each warehouse table gains per accepted batch when refreshed after every batch."""
     return refresh_history.daily_growth(*_history_inputs(spark, extracts))

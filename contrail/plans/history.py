@@ -265,9 +265,8 @@ def available_flights(acc: dict[str, DataFrame]) -> DataFrame:
     return available_from(f, "lo", "hi", dims["aircraft"], "tail_number", "aircraft_first")
 
 
-def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
-    """Ticket sales rows as a refresh after every accepted batch appends and freezes them."""
-    acc = accepted_rows(raw, verdicts)
+def ticket_sales_entries(acc: dict[str, DataFrame]) -> DataFrame:
+    """(``ticket_number``, ``v``): each ticket, booking and flight as they are when the ticket's sales row enters."""
     t = versions(acc["ticket"], ["ticket_number"]).select(
         "ticket_number", "booking_ref", "cabin_class", "price", "baggage_kg", "ticket_status",
         F.col(FROM).alias("lo"), F.col(TO).alias("hi"),
@@ -276,22 +275,28 @@ def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataF
         "booking_ref", "passenger_passport", *FLIGHT_KEY, "payment_method", "payment_status",
         F.col(FROM).alias("b_lo"), F.col(TO).alias("b_hi"),
     )
-    f = available_flights(acc).select(*FLIGHT_KEY, F.col("lo").alias("f_lo"), F.col("hi").alias("f_hi"))
+    dimensions = ["route_code", "airline_code", "tail_number"]
+    f = available_flights(acc).select(*FLIGHT_KEY, *dimensions, F.col("lo").alias("f_lo"), F.col("hi").alias("f_hi"))
     pieces = overlap(t.join(b, "booking_ref"), "lo", "hi", "b_lo", "b_hi")
     pieces = overlap(pieces.join(f, FLIGHT_KEY), "lo", "hi", "f_lo", "f_hi")
     passenger = first_seen(acc["passenger"], "passport_number", "p_first").withColumnRenamed(
         "passport_number", "passenger_passport"
     )
     pieces = available_from(pieces, "lo", "hi", passenger, "passenger_passport", "p_first")
-    first = pieces.groupBy("ticket_number").agg(
+    return pieces.groupBy("ticket_number").agg(
         F.min(
             F.struct(
                 F.col("lo"), "scheduled_date", "flight_number", "booking_ref", "cabin_class",
                 "price", "baggage_kg", "ticket_status", "payment_method", "payment_status",
+                "passenger_passport", *dimensions,
             )
         ).alias("v")
     )
-    return first.select(
+
+
+def frozen_ticket_sales(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
+    """Ticket sales rows as a refresh after every accepted batch appends and freezes them."""
+    return ticket_sales_entries(accepted_rows(raw, verdicts)).select(
         "ticket_number",
         date_key(F.col("v.scheduled_date")).alias("time_id"),
         F.col("v.flight_number").alias("flight_number"),

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.calendar import date_key
+from contrail.functions.calendar import calendar_columns, date_key
 from contrail.plans import source_load as sl
 from contrail.plans.history import (
     FROM,
@@ -26,6 +26,8 @@ from contrail.plans.history import (
     first_seen,
     frozen_ticket_sales,
     overlap,
+    passenger_versions,
+    ticket_sales_entries,
     versions,
 )
 from contrail.plans.source_reports import FLIGHT_KEY
@@ -186,8 +188,9 @@ def _service_line_loads(
         resolved, "lo", "hi", passenger.withColumnRenamed("passport_number", "passenger_passport"),
         "passenger_passport", "p_first",
     )
-    states = bridge.join(resolved.select("ticket_number", "lo", "hi"), "ticket_number").select(
-        *LINE_KEY, F.greatest("lo", "first_loaded_at").alias("lo"), "hi"
+    booked = ["scheduled_date", "passenger_passport"]
+    states = bridge.join(resolved.select("ticket_number", *booked, "lo", "hi"), "ticket_number").select(
+        *LINE_KEY, F.greatest("lo", "first_loaded_at").alias("lo"), "hi", *booked
     )
     return bridge, _entered(states, LINE_KEY, calendar)
 
@@ -225,3 +228,63 @@ def daily_growth(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
     return refreshes.join(added, [BATCH, "table_name"], "left").select(
         BATCH, "table_name", F.coalesce("added", F.lit(0)).alias("rows_added")
     )
+
+
+def frozen_warehouse(raw: dict[str, DataFrame], verdicts: DataFrame) -> dict[str, DataFrame]:
+    """All warehouse rows as refreshes after every accepted batch leave them.
+
+    Surrogate keys are replaced by the natural keys they stand for, see ``warehouse_drift``.
+    """
+    acc = accepted_rows(raw, verdicts)
+    first = dimension_availability(acc) | {"service": first_seen(acc["service"], "service_code", "service_first")}
+
+    def entered(table: str, **columns: str) -> DataFrame:
+        """Rows of a reference table as they are when they enter, under the names of the warehouse."""
+        key, at = first[table].columns
+        state = versions(acc[table], [key]).join(first[table], key)
+        state = state.where((F.col(FROM) <= F.col(at)) & (F.col(at) < F.col(TO)))
+        return state.select(*(F.col(source).alias(name) for name, source in columns.items()))
+
+    def same(*names: str) -> dict[str, str]:
+        return {n: n for n in names}
+
+    entries = ticket_sales_entries(acc).checkpoint(eager=True)
+    flights, flight_calendar = _flight_loads(acc, verdicts)
+    sales = entries.select("ticket_number", F.col("v.lo").alias("first_loaded_at"))
+    bridge, service_sales = _service_line_loads(acc, sales, flight_calendar)
+    lines = versions(acc["ticket_service"], LINE_KEY).join(bridge, LINE_KEY)
+    lines = lines.where((F.col(FROM) <= F.col("first_loaded_at")) & (F.col("first_loaded_at") < F.col(TO)))
+    lines = lines.select(*LINE_KEY, "quantity", "price_paid").checkpoint(eager=True)
+    dimensions = {"route_key": "route_code", "airline_key": "airline_code", "aircraft_key": "tail_number"}
+    time_id = date_key(F.col("scheduled_date")).alias("time_id")
+    return {
+        "dim_country": entered("country", **same("country_code", "country_name")),
+        "dim_city": entered("city", **same("city_code", "city_name"), country_key="country_code"),
+        "dim_airport": entered("airport", **same("iata_code", "airport_name"), city_key="city_code"),
+        "dim_route": entered(
+            "route",
+            **same("route_code", "distance_km"),
+            origin_airport_key="origin_airport",
+            destination_airport_key="destination_airport",
+        ),
+        "dim_airline": entered("airline", **same("iata_code", "airline_name"), country_key="country_code"),
+        "dim_aircraft": entered(
+            "aircraft", **same("tail_number", "model", "total_seats", "economy_seats", "business_seats")
+        ).withColumn("first_seats", F.lit(0)),
+        "dim_time": acc["flight"].select("scheduled_date").distinct().select(*calendar_columns(F.col("scheduled_date"))),
+        "dim_passenger": passenger_versions(raw, verdicts),
+        "dim_service": entered("service", **same("service_code", "service_name", "category", "base_price")),
+        "fact_ticket_sales": entries.select("ticket_number", "v.*").select(
+            "*", time_id, F.col("passenger_passport").alias("passenger_key"),
+            *(F.col(code).alias(name) for name, code in dimensions.items()),
+        ),
+        "fact_flight_performance": flights.select(
+            "*", time_id, F.col("tickets").alias("tickets_sold"), F.col("revenue").alias("total_revenue"),
+            *(F.col(code).alias(name) for name, code in dimensions.items()),
+        ),
+        "bridge_ticket_service": lines.withColumnRenamed("service_code", "service_key"),
+        "fact_ticket_service": lines.join(service_sales, LINE_KEY).select(
+            "ticket_number", F.col("service_code").alias("service_key"), "quantity", "price_paid", time_id,
+            F.col("passenger_passport").alias("passenger_key"),
+        ),
+    }
