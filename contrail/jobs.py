@@ -8,14 +8,16 @@ refreshing the warehouse happen once per session and folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.operators import checks
-from contrail.plans import arrivals, history, refresh_history
+from contrail.plans import arrivals, connections, corrections, history, refresh_history, restatements
 from contrail.plans import source_reports as sr
 from contrail.plans import warehouse_drift as drift
 from contrail.plans import warehouse_reports as wr
-from contrail.plans.pipeline import pipeline
-from contrail.plans.warehouse import LOADS, SCHEMAS, WarehouseStore
+from contrail.plans.pipeline import SourceStore, pipeline
+from contrail.plans.source_load import ts_lit
+from contrail.plans.warehouse import LOADS, SCHEMAS, LoadRejected, WarehouseStore
 from contrail.session import new_work_path
 from contrail.sources.extracts import BATCH
 from contrail.specs import SOURCE_TABLES, SPECS
@@ -144,6 +146,11 @@ def booking_lead_time(spark, extracts):
     return sr.booking_lead_time(s["booking"], s["flight"])
 
 
+def airport_connections(spark, extracts):
+    """For every pair of connected airports, the fewest flights and the shortest such way."""
+    return connections.airport_connections(pipeline(spark, extracts).stored("route"))
+
+
 # -- warehouse -----------------------------------------------------------------------
 
 def _wh(spark, extracts) -> dict[str, DataFrame]:
@@ -361,6 +368,16 @@ def fact_flight_performance_daily(spark, extracts):
     return refresh_history.frozen_flight_performance(*_history_inputs(spark, extracts))
 
 
+def reverted_statuses(spark, extracts):
+    """Flights, bookings and tickets whose status fell back to one they had already left."""
+    return restatements.reverted_statuses(*_history_inputs(spark, extracts))
+
+
+def revenue_as_known(spark, extracts):
+    """Revenue per flight month as it was known at the end of each month."""
+    return restatements.revenue_as_known(*_history_inputs(spark, extracts))
+
+
 def frozen_status_drift(spark, extracts):
     """Tickets whose frozen warehouse status differs from their stored status now."""
     frozen = incremental_ticket_sales(spark, extracts)
@@ -391,6 +408,27 @@ def warehouse_drift(spark, extracts):
     return drift.warehouse_drift(daily, drift.by_natural_keys(pipeline(spark, extracts).warehouse.tables()))
 
 
+def correct_warehouse(spark, extracts, stale_since: str = "2026-01-01"):
+    """Correct a warehouse last refreshed before a day (UTC); rows per table and what became of them.
+
+    In either version, a load that fails its checks leaves its own table and
+    those after it empty.
+    """
+    p = pipeline(spark, extracts)
+    cut = ts_lit(f"{stale_since} 00:00:00.000000")
+    work = new_work_path(spark, "contrail-correction")
+    source = SourceStore(spark, f"{work}/source")
+    source.apply({t: df.where(F.col(BATCH) < cut) for t, df in p.raw.items()})
+    stale, target = WarehouseStore(spark, f"{work}/warehouse"), WarehouseStore(spark, f"{work}/target")
+    for store, state in ((stale, source), (target, p.source)):
+        store.reset()
+        try:
+            store.refresh(state.tables(), state.refresh_date())
+        except LoadRejected as failed:
+            print(f"refresh stopped: {failed}")
+    return corrections.correct_warehouse(spark, stale, target.tables(), p.source.refresh_date())
+
+
 def daily_warehouse_refresh(spark, extracts):
     """Rows each warehouse table gains per accepted batch when refreshed after every batch."""
     return refresh_history.daily_growth(*_history_inputs(spark, extracts))
