@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators import checks
@@ -21,7 +21,7 @@ from contrail.plans import source_load as sl
 from contrail.plans.source_reports import FLIGHT_KEY
 from contrail.functions.calendar import date_key
 from contrail.sources.extracts import BATCH
-from contrail.specs import SOURCE_TABLES
+from contrail.specs import SOURCE_TABLES, TableSpec
 
 FROM, TO = "_from", "_to"
 
@@ -76,90 +76,75 @@ def load_audit(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
 
 # -- rejected_batch_rows ------------------------------------------------------------
 
-def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
-    """Rows of rejected batches that break a rule, with the sorted rules they break.
+def sent_values(rows: dict[str, DataFrame]) -> DataFrame:
+    """(cid, pk, value, batch) of every row under a unique constraint; the value is null where it is not whole."""
+    parts = [
+        rows[spec.name].select(
+            F.lit(constraint_id(spec, columns)).alias("cid"),
+            checks.key_string(list(spec.key)).alias("pk"),
+            F.when(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns]), checks.key_string(columns)).alias(
+                "value"
+            ),
+            BATCH,
+        )
+        for spec, columns in sl.unique_constraints()
+    ]
+    return checks.union_all(parts)
+
+
+def constraint_id(spec: TableSpec, columns: list[str]) -> str:
+    return f"{spec.name}:{','.join(columns)}"
 
-    ``shared_unique`` is judged against the state the batch met: the
-    accepted runs of each unique value open at that batch, plus the batch's
-    own rows.
+
+def shared_values(rejected: dict[str, DataFrame], accepted: dict[str, DataFrame]) -> DataFrame:
+    """(cid, pk, value, batch) of rejected rows whose unique value another key holds too once the batch is merged.
+
+    The batch meets the accepted runs of the value that are open at its time.
+    A key that the batch sends gives up its stored value, also for none at all.
     """
-    rej = rejected_rows(raw, verdicts)
-    # Rows of rejected batches are few; those with unique values are used several times below.
-    rej |= {s.name: rej[s.name].checkpoint() for s in SOURCE_TABLES if s.unique}
-    acc_versions = sl.unique_value_versions(accepted_rows(raw, verdicts))
-    # Only values some rejected row also holds can be shared with it; keep the
-    # whole history of the accepted keys that hold such a value.
-    asked = sl.unique_value_versions(rej).select("cid", "value").distinct()
-    involved = acc_versions.join(asked, ["cid", "value"], "left_semi").select("cid", "pk").distinct()
-    runs = sl.value_runs(acc_versions.join(involved, ["cid", "pk"], "left_semi"))
+    sent = sent_values(rejected).distinct().checkpoint()  # rows of rejected batches are few
+    valued = sent.where("value is not null")
+    in_batch = (
+        valued.groupBy("cid", BATCH, "value").agg(F.count(F.lit(1)).alias("keys")).where("keys > 1").drop("keys")
+    )
+    # Keep the whole history of the accepted keys that ever hold a value sent here.
+    versions = sl.unique_value_versions(accepted)
+    asked = valued.select("cid", "value").distinct()
+    holders = versions.join(asked, ["cid", "value"], "left_semi").select("cid", "pk").distinct()
+    runs = sl.value_runs(versions.join(holders, ["cid", "pk"], "left_semi")).withColumnRenamed("pk", "other")
+    stored = (
+        valued.join(runs, ["cid", "value"])
+        .where((F.col("other") != F.col("pk")) & (F.col("start") < F.col(BATCH)) & (F.col("end") > F.col(BATCH)))
+        .join(sent.select("cid", BATCH, F.col("pk").alias("other")), ["cid", BATCH, "other"], "left_anti")
+    )
+    columns = ["cid", "pk", "value", BATCH]
+    within = valued.join(in_batch, ["cid", BATCH, "value"], "left_semi")
+    return within.select(columns).unionByName(stored.select(columns)).distinct()
+
+
+def quarantine(raw: dict[str, DataFrame], verdicts: DataFrame) -> DataFrame:
+    """Rows of rejected batches that break a rule, with the sorted rules they break."""
+    rejected = rejected_rows(raw, verdicts)
+    shared = shared_values(rejected, accepted_rows(raw, verdicts)).checkpoint()
     parts = []
     for spec in SOURCE_TABLES:
         key = list(spec.key)
-        rows = rej[spec.name]
+        rows = rejected[spec.name].withColumn("_pk", checks.key_string(key))
         same_key = F.count(F.lit(1)).over(Window.partitionBy(BATCH, *key))
         known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
-        rows = rows.withColumn("_repeated", (same_key > 1) & known)
-        shared_flags: list[Column] = []
-        for i, (uspec, ucols) in enumerate(sl.unique_constraints()):
-            if uspec.name != spec.name:
-                continue
-            cid = f"{spec.name}:{','.join(ucols)}"
-            flag = f"_shared{i}"
-            cand = rows.where(
-                reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ucols])
-            ).select(
-                F.col(BATCH),
-                checks.key_string(key).alias("pk"),
-                checks.key_string(ucols).alias("value"),
-            )
-            in_batch = (
-                cand.groupBy(BATCH, "value")
-                .agg(F.countDistinct("pk").alias("_k"))
-                .where(F.col("_k") > 1)
-                .select(BATCH, "value")
-            )
-            in_batch = cand.join(in_batch, [BATCH, "value"], "left_semi")
-            open_runs = runs.where(F.col("cid") == F.lit(cid)).select(
-                F.col("pk").alias("other"), "value", "start", "end"
+        broken = [F.when((same_key > 1) & known, F.lit(checks.REPEATED_KEY))]
+        for i, columns in enumerate(c for s, c in sl.unique_constraints() if s is spec):
+            flags = shared.where(F.col("cid") == constraint_id(spec, columns)).select(
+                BATCH, F.col("pk").alias("_pk"), F.col("value").alias("_value"), F.lit(True).alias(f"_shared{i}")
             )
-            # A key that the batch sends gives up its stored value, also for none at all.
-            batch_keys = rows.select(BATCH, checks.key_string(key).alias("other")).distinct()
-            vs_state = (
-                cand.join(open_runs, "value")
-                .where(
-                    (F.col("other") != F.col("pk"))
-                    & (F.col("start") < F.col(BATCH))
-                    & (F.col("end") > F.col(BATCH))
-                )
-                .join(batch_keys, [BATCH, "other"], "left_anti")
-                .select(BATCH, "pk", "value")
-            )
-            flagged = in_batch.unionByName(vs_state).distinct().withColumn(flag, F.lit(True))
-            rows = rows.withColumn("_pk", checks.key_string(key)).withColumn(
-                "_val", checks.key_string(ucols)
-            ).join(
-                flagged.withColumnRenamed("pk", "_pk").withColumnRenamed("value", "_val"),
-                [BATCH, "_pk", "_val"],
-                "left",
-            ).drop("_pk", "_val")
-            shared_flags.append(F.coalesce(F.col(flag), F.lit(False)))
-        extra = [F.when(F.col("_repeated"), F.lit(checks.REPEATED_KEY))]
-        if shared_flags:
-            extra.append(
-                F.when(reduce(lambda a, b: a | b, shared_flags), F.lit(checks.SHARED_UNIQUE))
-            )
-        all_rules = F.array_sort(
-            F.concat(checks.row_rules(spec), F.array_compact(F.array(*extra)))
-        )
+            rows = rows.withColumn("_value", checks.key_string(columns)).join(flags, [BATCH, "_pk", "_value"], "left")
+            rows = rows.drop("_value")
+            broken.append(F.when(F.col(f"_shared{i}"), F.lit(checks.SHARED_UNIQUE)))
+        rules = F.array_distinct(F.concat(checks.row_rules(spec), F.array_compact(F.array(*broken))))
         parts.append(
-            rows.select(
-                F.lit(spec.name).alias("table_name"),
-                checks.key_string(key).alias("row_key"),
-                F.col(BATCH),
-                all_rules.alias("_rules"),
-            )
-            .where(F.size("_rules") > 0)
-            .select("table_name", "row_key", BATCH, F.concat_ws(",", "_rules").alias("rules"))
+            rows.select(F.lit(spec.name).alias("table_name"), F.col("_pk").alias("row_key"), BATCH, rules.alias("rules"))
+            .where(F.size("rules") > 0)
+            .withColumn("rules", F.array_join(F.array_sort("rules"), ","))
         )
     return checks.union_all(parts)
 
