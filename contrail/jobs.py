@@ -419,13 +419,16 @@ def correct_warehouse(spark, extracts, stale_since: str = "2026-01-01"):
     work = new_work_path(spark, "contrail-correction")
     source = SourceStore(spark, f"{work}/source")
     source.apply({t: df.where(F.col(BATCH) < cut) for t, df in p.raw.items()})
-    stale, target = WarehouseStore(spark, f"{work}/warehouse"), WarehouseStore(spark, f"{work}/target")
-    for store, state in ((stale, source), (target, p.source)):
-        store.reset()
-        try:
-            store.refresh(state.tables(), state.refresh_date())
-        except LoadRejected as failed:
-            print(f"refresh stopped: {failed}")
+    stale = WarehouseStore(spark, f"{work}/warehouse")
+    try:
+        stale.refresh(source.tables(), source.refresh_date())
+    except LoadRejected as failed:
+        print(f"stale warehouse: {failed}")
+    try:
+        target = p.warehouse
+    except LoadRejected as failed:
+        print(f"warehouse: {failed}")
+        target = WarehouseStore(spark, p.warehouse_root)
     return corrections.correct_warehouse(spark, stale, target.tables(), p.source.refresh_date())
 
 

@@ -194,6 +194,7 @@ class Pipeline:
         tag = hashlib.sha1(self.raw_root.encode()).hexdigest()[:12]
         app = spark.sparkContext.applicationId
         self.root = f"{work_dir(spark)}/contrail-{app}-{tag}"
+        self.warehouse_root = f"{self.root}/warehouse"
         self._raw: dict[str, DataFrame] | None = None
         self._source: SourceStore | None = None
         self._warehouse = None
@@ -225,7 +226,7 @@ class Pipeline:
         if self._warehouse is None:
             from contrail.plans.warehouse import WarehouseStore
 
-            wh = WarehouseStore(self.spark, f"{self.root}/warehouse")
+            wh = WarehouseStore(self.spark, self.warehouse_root)
             wh.refresh(self.source.tables(), self.source.refresh_date())
             self._warehouse = wh
         return self._warehouse
