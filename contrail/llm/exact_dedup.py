@@ -35,7 +35,8 @@ def exact_duplicates(
     best = F.max if keep_largest else F.min
     rows = docs.select(F.struct("*").alias("document"))
     document_id = F.col("document")[id_col]
-    text = ascii_lower(F.coalesce(F.col("document")[text_col], F.lit("")))
+    content = F.coalesce(F.col("document")[text_col], F.lit(""))
+    text = ascii_lower(content)
     keyed = rows.withColumn("text_sha256", F.sha2(text.cast("binary"), 256))
 
     frequent = frequent_keys(keyed, "text_sha256")
@@ -49,7 +50,7 @@ def exact_duplicates(
         "part", F.coalesce(F.pmod(F.xxhash64(document_id), "parts"), F.lit(0))
     )
 
-    first = F.substring(text, 1, SPLITTER_CHARACTERS)
+    first = ascii_lower(F.substring(content, 1, SPLITTER_CHARACTERS))
     placed = spread.repartitionByRange(shuffle_width(docs), first, F.col("text_sha256"), F.col("part"))
     order = document_id.desc_nulls_last() if keep_largest else document_id.asc_nulls_last()
     equal = Window.partitionBy(first, "text_sha256", "part", text).orderBy(order)

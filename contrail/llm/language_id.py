@@ -13,7 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import compress, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -59,6 +59,8 @@ class _Lattice:
         self.ids = {p: i for i, p in enumerate(pieces)}
         self.longest = max(map(len, pieces))
         self.unknown, self.none = len(pieces), len(pieces) + 1  # an unlisted character; no piece
+        # Beginnings of pieces too: a part that begins none need not be made longer.
+        self.parts = {p[:k]: self.none for p in pieces for k in range(1, len(p))} | self.ids
 
     def by_length(self, words: list[str]) -> Iterator[tuple[np.ndarray, int, list]]:
         """Places of equally long words, their length, and (start, stop, piece ids) in order of stop."""
@@ -68,13 +70,22 @@ class _Lattice:
             places = np.flatnonzero(lengths == n)
             group = [marked[p] for p in places]
             cuts = []
-            for stop in range(1, n + 1):
-                for start in range(max(0, stop - self.longest), stop):
-                    other = self.unknown if stop - start == 1 else self.none
-                    parts = map(itemgetter(slice(start, stop)), group)
-                    ids = np.fromiter(map(self.ids.get, parts, repeat(other)), np.int64, len(group))
+            for start in range(n):
+                going, rows = group, np.arange(len(group))
+                for stop in range(start + 1, min(n, start + self.longest) + 1):
+                    parts = map(itemgetter(slice(start, stop)), going)
+                    found = np.fromiter(map(self.parts.get, parts, repeat(-1)), np.int64, len(going))
+                    known = found >= 0
+                    ids = np.full(len(group), self.none)
+                    ids[rows[known]] = found[known]
+                    if stop - start == 1:
+                        ids[ids == self.none] = self.unknown
                     if (ids != self.none).any():
                         cuts.append((start, stop, ids))
+                    going, rows = list(compress(going, known.tolist())), rows[known]
+                    if not going:
+                        break
+            cuts.sort(key=itemgetter(1, 0))
             yield places, n, cuts
 
 

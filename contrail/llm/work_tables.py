@@ -60,5 +60,9 @@ def totals_before(totals: DataFrame, groups: list[str], slot: str, amount: str)
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-cases A-Z only; other letters stay as they are."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    """Lower-cases A-Z only; other letters stay as they are.
+
+    Texts of ASCII characters alone have no other letters, and ``lower`` is much faster.
+    """
+    translated = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(translated)

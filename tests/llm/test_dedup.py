@@ -12,6 +12,7 @@ from contrail.llm.exact_dedup import exact_duplicates
 from contrail.llm.line_dedup import kept_lines, repeated_line_bitmaps, with_bitmaps
 from contrail.llm.queries import exact_duplicate_documents, near_duplicate_documents, repeated_lines
 from contrail.llm.simhash import covering_masks, near_duplicates, without_near_duplicates
+from contrail.llm.work_tables import ascii_lower
 
 LOWER = str.maketrans({chr(65 + k): chr(97 + k) for k in range(26)})
 BLANKS = " \t\n\x0b\x0c\r"
@@ -31,6 +32,12 @@ def test_exact_groups_of_the_corpus(spark, data_dir, documents):
     assert len(got) == len(documents)
 
 
+def test_only_ascii_letters_are_lower_cased(spark):
+    texts = ["ABC xyz", "ÀÉ İI ΣΑΣ A", "K Kelvin \u212a", "Ⅷ Ǆ Z", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", ascii_lower(F.col("text")).alias("low"))
+    assert {r.text: r.low for r in rows.collect()} == {t: t and t.translate(LOWER) for t in texts}
+
+
 def test_very_frequent_text_is_whole(spark):
     text = F.when(F.col("id") % 3 > 0, "Copied").otherwise(F.concat(F.lit("own "), "id"))
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text"))

@@ -53,6 +53,21 @@ def test_expected_counts_by_enumeration():
     assert np.allclose(got, want)
 
 
+def test_parts_that_begin_no_piece_are_not_made_longer():
+    class Counting(dict):
+        asked = 0
+
+        def get(self, *key):
+            Counting.asked += 1
+            return super().get(*key)
+
+    lattice = _Lattice([*PIECES, "a" * 30])
+    lattice.parts = Counting(lattice.parts)
+    ((_, n, cuts),) = lattice.by_length(["z" * 31])
+    assert n == 32 and [(a, b) for a, b, _ in cuts] == [(k, k + 1) for k in range(32)]
+    assert Counting.asked == 33  # every character, and the second of the word's mark
+
+
 def test_held_out_accuracy(spark, data_dir, documents):
     lang = {d.doc_id: d.lang for d in documents}
     rows = document_languages(spark, f"{data_dir}/sf0.01").collect()
