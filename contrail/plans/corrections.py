@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.operators.keys import assign_surrogate_keys, max_key
-from contrail.plans.warehouse import LOADS, SCHEMAS, LoadRejected, TableLoad, WarehouseStore, check_part, conform
+from contrail.plans.warehouse import LOADS, SCHEMAS, LoadRejected, TableLoad, WarehouseStore, check_part, conform, rejecting_failures
 from contrail.plans.warehouse_drift import compared_values, surrogate_references, with_codes
 from contrail.sources.store import EMPTY, SNAPSHOT
 
@@ -90,9 +90,10 @@ def correct_table(store: WarehouseStore, load: TableLoad, target: dict[str, Data
         own = F.col(f"stored.{load.surrogate}").alias("_own")
         updated = updated.select("target.*", own).drop(load.surrogate).withColumnRenamed("_own", load.surrogate)
         last = max_key(warehouse[name], load.surrogate)
-        added = assign_surrogate_keys(
-            added.drop(load.surrogate), load.surrogate, list(load.natural_key), last, one_window=load.fixed_size
-        )
+        with rejecting_failures(name):
+            added = assign_surrogate_keys(
+                added.drop(load.surrogate), load.surrogate, list(load.natural_key), last, one_window=load.fixed_size
+            )
     else:
         updated = updated.select("target.*")
     changed = with_keys(updated.unionByName(added), load, warehouse)

@@ -1,7 +1,10 @@
-"""Load checks on surrogate keys, which compare bitmaps."""
+"""Checks on the keys of warehouse rows, and what they cost."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators.keys import REPEATED, assign_surrogate_keys
+from contrail.sources.store import TableStore
 from contrail.plans.warehouse import repeated_numbers, unlisted_numbers
 
 
@@ -21,3 +24,20 @@ def test_unlisted_numbers(spark):
     assert unlisted_numbers(numbers(spark, 1, 1, 32_769, 70_000, None), parent, "k").isEmpty()
     for missing in (3, 32_767, 70_001, 500_000):
         assert unlisted_numbers(numbers(spark, 1, missing), parent, "k").count() == 1
+
+
+def test_numbering_fails_on_a_repeated_natural_key(spark):
+    rows = spark.range(1000).select(F.col("id").alias("k"), F.lit(None).cast("string").alias("v"))
+    assert assign_surrogate_keys(rows, "sk", ["k", "v"]).count() == 1000
+    with pytest.raises(Exception, match=REPEATED):
+        assign_surrogate_keys(rows.unionByName(rows.where("k = 7")), "sk", ["k", "v"]).count()
+
+
+def test_rows_are_not_shuffled_to_meet_an_empty_table(spark, tmp_path):
+    rows = spark.range(1000).select(F.col("id").alias("k"))
+    store = TableStore(spark, str(tmp_path))
+    store.create_empty("create", {"t": rows.schema})
+    for how, left in (("left_semi", 0), ("left_anti", 1000)):
+        joined = rows.join(store.read("t", rows.schema).hint("merge"), "k", how)
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == left
