@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from contrail.operators.keys import REPEATED, assign_surrogate_keys
 from contrail.sources.store import TableStore
-from contrail.plans.warehouse import repeated_numbers, unlisted_numbers
+from contrail.plans.source_load import key_bucket
+from contrail.plans.warehouse import repeated_keys, repeated_numbers, unlisted_numbers
+from contrail.specs import SPECS
 
 
 def numbers(spark, *values):
@@ -41,3 +43,17 @@ def test_rows_are_not_shuffled_to_meet_an_empty_table(spark, tmp_path):
         joined = rows.join(store.read("t", rows.schema).hint("merge"), "k", how)
         assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
         assert joined.count() == left
+
+
+def test_repeated_keys_of_one_and_of_several_columns(spark):
+    lines = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("c", None)], "t string, s bigint")
+    assert repeated_keys(lines, ["t", "s"]).isEmpty()
+    assert [r.t for r in repeated_keys(lines, ["t"]).collect()] == ["a"]
+    for again in (("a", 2), ("c", None)):
+        more = lines.unionByName(spark.createDataFrame([again], lines.schema))
+        assert [r.t for r in repeated_keys(more, ["t", "s"]).collect()] == [again[0]]
+
+
+def test_service_lines_of_a_ticket_share_a_bucket(spark):
+    lines = spark.range(50).select(F.lit("t1").alias("ticket_number"), F.col("id").cast("string").alias("service_code"))
+    assert lines.select(key_bucket(SPECS["ticket_service"], 32)).distinct().count() == 1
