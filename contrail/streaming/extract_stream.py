@@ -2,8 +2,8 @@
 
 The stream is one change feed carrying rows of all twelve tables in
 ``extracted_at`` order: ``(table_name, extracted_at, row)``, where ``row``
-is the source row as JSON.  Each micro-batch is staged (idempotently, keyed
-by its epoch) and then every *complete* extract batch is applied with the
+is the source row as JSON.  Each micro-batch is parsed and staged (idempotently,
+keyed by its epoch) and then every *complete* extract batch is applied with the
 rules, rejection and upsert of the batch load.  A batch is complete once a
 row of a later batch has been seen, or when the stream ends.  A batch that
 arrives after a later one was decided stops the stream with an error.
@@ -40,6 +40,15 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 STAGED = "envelope"
 
 
+def row_schema(table: str) -> T.StructType:
+    """The columns of a change-feed row's JSON."""
+    return T.StructType([f for f in declared_schema(table).fields if f.name != BATCH])
+
+
+# A staged row has its values in the column of its table; a load reads only that column.
+STAGED_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields[:2], *(T.StructField(t, row_schema(t)) for t in TABLE_NAMES)])
+
+
 def to_envelope(df: DataFrame, table: str) -> DataFrame:
     """Rows of one source table as change-feed rows."""
     spec = SPECS[table]
@@ -50,13 +59,15 @@ def to_envelope(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def from_envelope(env: DataFrame, table: str) -> DataFrame:
-    """One table's raw rows back from change-feed rows, codes trimmed."""
-    schema = T.StructType([f for f in declared_schema(table).fields if f.name != BATCH])
-    rows = env.where(F.col("table_name") == F.lit(table)).select(
-        F.from_json("row", schema, JSON_OPTIONS).alias("r"), F.col(BATCH)
-    )
-    return trim_codes(rows.select("r.*", BATCH), SPECS[table])
+def parsed(env: DataFrame) -> DataFrame:
+    """Change-feed rows with their JSON parsed, once, into the column of their table."""
+    values = (F.when(F.col("table_name") == t, F.from_json("row", row_schema(t), JSON_OPTIONS)).alias(t) for t in TABLE_NAMES)
+    return env.select("table_name", BATCH, *values)
+
+
+def staged_rows(staged: DataFrame, table: str) -> DataFrame:
+    """One table's raw rows back from staged rows, codes trimmed."""
+    return trim_codes(staged.where(F.col("table_name") == table).select(f"{table}.*", BATCH), SPECS[table])
 
 
 class ExtractStreamLoader:
@@ -86,24 +97,24 @@ class ExtractStreamLoader:
                 late = micro.where(F.col(BATCH) <= sl.ts_lit(after)).select(sl.ts_text(F.col(BATCH))).first()
                 if late:
                     raise LateBatches(f"rows of {late[0]} arrived after {after} was decided")
-            path = self.staging.write_part(STAGED, micro.select(*ENVELOPE_SCHEMA.names))
+            path = self.staging.write_part(STAGED, parsed(micro))
             self.staging.commit(label, {STAGED: (APPEND, path)})
         self.apply_complete(final=False)
 
     def apply_complete(self, final: bool) -> sl.Verdicts | None:
         """Apply staged batches that are complete (all of them when ``final``)."""
-        staged = env = self.staging.read(STAGED, ENVELOPE_SCHEMA)
+        staged = complete = self.staging.read(STAGED, STAGED_SCHEMA)
         after = self.source.watermark()
         if after is not None:
             # Another load into the same store may have overtaken staged batches.
-            self.source.refuse_late_batches({STAGED: env}, after)
-            env = env.where(F.col(BATCH) > sl.ts_lit(after))
+            self.source.refuse_late_batches({STAGED: staged}, after)
+            complete = complete.where(F.col(BATCH) > sl.ts_lit(after))
         if not final:
-            last = env.agg(sl.ts_text(F.max(BATCH)).alias("m")).collect()[0]["m"]
+            last = complete.agg(sl.ts_text(F.max(BATCH)).alias("m")).collect()[0]["m"]
             if last is None:
                 return None
-            env = env.where(F.col(BATCH) < sl.ts_lit(last))
-        verdicts = self.source.apply({t: from_envelope(env, t) for t in TABLE_NAMES})
+            complete = complete.where(F.col(BATCH) < sl.ts_lit(last))
+        verdicts = self.source.apply({t: staged_rows(complete, t) for t in TABLE_NAMES})
         if verdicts and verdicts.count:
             # What is applied need not be read again.
             rest = staged.where(F.col(BATCH) > sl.ts_lit(self.source.watermark()))
@@ -154,4 +165,4 @@ def stored_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-__all__ = ["ExtractStreamLoader", "change_feed", "run_available", "to_envelope", "from_envelope"]
+__all__ = ["ExtractStreamLoader", "change_feed", "run_available", "to_envelope"]

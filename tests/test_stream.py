@@ -72,3 +72,10 @@ def test_new_stream_into_an_old_store(spark, tmp_path, feed):
     assert loader.staging.read("envelope").count() == 1
     loader.apply_complete(final=True)
     assert loader.tables()["passenger"].count() == 5
+
+
+def test_rows_are_parsed_when_they_are_staged(spark, tmp_path, feed):
+    feed("a", 1, 2)
+    loader = run_available(spark, f"{tmp_path}/landing/*", str(tmp_path / "store"), str(tmp_path / "ckpt"))
+    staged = loader.staging.read("envelope").select("table_name", "passenger.passport_number", "ticket").collect()
+    assert rows(staged) == rows([("passenger", "P2", None)])  # the batch that may still grow
